@@ -35,7 +35,12 @@ MAX_LATE_DAYS = 1
 CLEAN_COLUMNS = ["event_id", "event_time", "received_time", "member_id", "anon_id",
                  "device", "event_type", "page", "referrer", "product_id", "amount",
                  "currency", "order_ref", "props", "tags", "event_date"]
-CLEAN_SCHEMA = schema_of("web_events").add("event_date", "date")
+
+
+def clean_schema():
+    """Schema of the clean event table: the raw columns plus event_date."""
+    return schema_of("web_events").add("event_date", "date")
+
 REJECT_COLUMNS = ["event_id", "reason", "event_time", "received_time", "event_type",
                   "n_copies"]
 
@@ -102,7 +107,7 @@ def ingest_web_events(spark: SparkSession, raw_path: str, out_dir: str) -> dict[
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Read a clean event table written by the ingest jobs."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean_schema()).parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
 def ingest_web_events_job(spark: SparkSession, root: str) -> DataFrame:
