@@ -71,29 +71,42 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
             .drop("_val", "_local", "_edge", "_carried"))
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  value: Column, out: str, bucket: str = BUCKET) -> DataFrame:
-    """Add ``out``: sum of the non-NULL ``value``s over this row and all
-    earlier rows of the key along ``order``; NULL while there are none."""
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                   values: dict[str, Column], bucket: str = BUCKET) -> DataFrame:
+    """Add one column per ``out -> value``: the sum of the non-NULL
+    ``value``s over this row and all earlier rows of the key along
+    ``order``; NULL while there are none."""
     keys = list(keys)
     part = Window.partitionBy(*keys, bucket).orderBy(*order)
     upto = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = (df.withColumn("_val", value.cast("bigint"))
-          .withColumn("_local", F.sum("_val").over(upto))
-          .withColumn("_local_n", F.count("_val").over(upto)))
-    totals = df.groupBy(*keys, bucket).agg(F.sum("_val").alias("_tot"),
-                                           F.count("_val").alias("_tot_n"))
     w_prev = (Window.partitionBy(*keys).orderBy(bucket)
               .rowsBetween(Window.unboundedPreceding, _BEFORE))
-    totals = (totals
-              .withColumn("_offset", F.coalesce(F.sum("_tot").over(w_prev), F.lit(0)))
-              .withColumn("_offset_n", F.coalesce(F.sum("_tot_n").over(w_prev), F.lit(0)))
-              .select(*keys, bucket, "_offset", "_offset_n"))
-    total = F.coalesce(F.col("_local"), F.lit(0)) + F.col("_offset")
-    return (df.join(totals, on=[*keys, bucket], how="inner")
-            .withColumn(out, F.when(F.col("_local_n") + F.col("_offset_n") > 0,
-                                    total).cast("bigint"))
-            .drop("_val", "_local", "_local_n", "_offset", "_offset_n"))
+    names = list(values)
+    for i, out in enumerate(names):
+        df = (df.withColumn(f"_v{i}", values[out].cast("bigint"))
+              .withColumn(f"_s{i}", F.sum(f"_v{i}").over(upto))
+              .withColumn(f"_n{i}", F.count(f"_v{i}").over(upto)))
+    totals = df.groupBy(*keys, bucket).agg(
+        *[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))],
+        *[F.count(f"_v{i}").alias(f"_tn{i}") for i in range(len(names))])
+    offsets = []
+    for i in range(len(names)):
+        offsets += [F.coalesce(F.sum(f"_t{i}").over(w_prev), F.lit(0)).alias(f"_o{i}"),
+                    F.coalesce(F.sum(f"_tn{i}").over(w_prev), F.lit(0)).alias(f"_on{i}")]
+    totals = totals.select(*keys, bucket, *offsets)
+    df = df.join(totals, on=[*keys, bucket], how="inner")
+    for i, out in enumerate(names):
+        total = F.coalesce(F.col(f"_s{i}"), F.lit(0)) + F.col(f"_o{i}")
+        df = df.withColumn(out, F.when(F.col(f"_n{i}") + F.col(f"_on{i}") > 0,
+                                       total).cast("bigint"))
+        df = df.drop(f"_v{i}", f"_s{i}", f"_n{i}", f"_o{i}", f"_on{i}")
+    return df
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                  value: Column, out: str, bucket: str = BUCKET) -> DataFrame:
+    """Single-column form of ``running_totals``."""
+    return running_totals(df, keys, order, {out: value}, bucket=bucket)
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
