@@ -42,33 +42,47 @@ def with_time_bucket(df: DataFrame, time_col: str | Column,
                                           unknown))
 
 
-def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  value: Column, out: str, inclusive: bool = True,
-                  bucket: str = BUCKET) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` per key along ``order``.
+def carry_forwards(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                   values: dict[str, Column], inclusive: bool = True,
+                   bucket: str = BUCKET) -> DataFrame:
+    """Add one column per ``out -> value``: the last non-NULL ``value`` per
+    key along ``order``.
 
     With ``inclusive`` the current row counts, otherwise only earlier rows.
     Rows tied in ``order`` are taken in an arbitrary order, so callers add
-    tie-breaking columns where ties matter.  Wrap ``value`` in a struct to
+    tie-breaking columns where ties matter.  Wrap a value in a struct to
     carry a value that may itself be NULL.
     """
     keys = list(keys)
     part = Window.partitionBy(*keys, bucket).orderBy(*order)
     end = Window.currentRow if inclusive else _BEFORE
-    df = (df.withColumn("_val", value)
-          .withColumn("_local", F.last("_val", ignorenulls=True).over(
-              part.rowsBetween(Window.unboundedPreceding, end)))
-          .withColumn("_edge", F.last("_val", ignorenulls=True).over(
-              part.rowsBetween(Window.unboundedPreceding,
-                               Window.unboundedFollowing))))
-    edges = df.groupBy(*keys, bucket).agg(F.first("_edge").alias("_edge"))
+    local = part.rowsBetween(Window.unboundedPreceding, end)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    names = list(values)
+    for i, out in enumerate(names):
+        df = (df.withColumn(f"_v{i}", values[out])
+              .withColumn(f"_l{i}", F.last(f"_v{i}", ignorenulls=True).over(local))
+              .withColumn(f"_e{i}", F.last(f"_v{i}", ignorenulls=True).over(whole)))
+    edges = df.groupBy(*keys, bucket).agg(
+        *[F.first(f"_e{i}").alias(f"_e{i}") for i in range(len(names))])
     w_prev = (Window.partitionBy(*keys).orderBy(bucket)
               .rowsBetween(Window.unboundedPreceding, _BEFORE))
-    edges = (edges.withColumn("_carried", F.last("_edge", ignorenulls=True).over(w_prev))
-             .select(*keys, bucket, "_carried"))
-    return (df.join(edges, on=[*keys, bucket], how="inner")
-            .withColumn(out, F.coalesce("_local", "_carried"))
-            .drop("_val", "_local", "_edge", "_carried"))
+    edges = edges.select(*keys, bucket, *[
+        F.last(f"_e{i}", ignorenulls=True).over(w_prev).alias(f"_c{i}")
+        for i in range(len(names))])
+    df = df.drop(*[f"_e{i}" for i in range(len(names))]).join(
+        edges, on=[*keys, bucket], how="inner")
+    for i, out in enumerate(names):
+        df = df.withColumn(out, F.coalesce(f"_l{i}", f"_c{i}")).drop(
+            f"_v{i}", f"_l{i}", f"_c{i}")
+    return df
+
+
+def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                  value: Column, out: str, inclusive: bool = True,
+                  bucket: str = BUCKET) -> DataFrame:
+    """Single-column form of ``carry_forwards``."""
+    return carry_forwards(df, keys, order, {out: value}, inclusive, bucket)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
