@@ -573,3 +573,53 @@ def customer_year_overlap_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_value_median_by_priority_job(spark: SparkSession, root: str) -> DataFrame:
     return order_value_median_by_priority(Tables(spark, root).orders)
+
+
+# ------------------------------------------------------ format round trip --
+
+def _exact_rows(df: DataFrame) -> DataFrame:
+    """Columns compared exactly: doubles by their shortest exact text, so
+    that -0.0 and 0.0 (or any two bit patterns) never compare equal."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("double", "float"):
+            c = c.cast("string")
+        out.append(c.alias(f.name))
+    return df.select(*out)
+
+
+def table_format_roundtrip(spark: SparkSession, orders: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``orders`` as Parquet, ORC, CSV and JSON partitioned by
+    o_orderstatus, read each back with the declared schema and count rows,
+    mismatches (multiset difference both ways) and partition folders."""
+    from tidemark.sources.formats import (FORMATS, format_paths, partition_folders,
+                                          read_table, write_table)
+    schema = orders.schema
+    paths = format_paths(out_dir)
+    original = _exact_rows(orders)
+    results = []
+    for fmt in FORMATS:
+        write_table(orders, paths[fmt], fmt, "o_orderstatus")
+        back = read_table(spark, paths[fmt], fmt, schema)
+        exact = _exact_rows(back)
+        tagged = (exact.withColumn("_b", F.lit(1)).withColumn("_o", F.lit(0))
+                  .unionByName(original.withColumn("_b", F.lit(0)).withColumn("_o", F.lit(1))))
+        per_row = tagged.groupBy(*schema.fieldNames()).agg(F.sum("_b").alias("b"),
+                                                           F.sum("_o").alias("o"))
+        results.append(per_row.agg(
+            F.lit(fmt).alias("format"),
+            F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum(F.abs(F.col("b") - F.col("o"))), F.lit(0)).cast("bigint")
+            .alias("n_mismatched"),
+            F.lit(partition_folders(back, "o_orderstatus")).cast("int").alias("n_partitions")))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def table_format_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.session import new_run_dir
+    out = new_run_dir(spark, "table_format_roundtrip")
+    return table_format_roundtrip(spark, Tables(spark, root).orders, out)
