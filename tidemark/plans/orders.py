@@ -623,3 +623,10 @@ def table_format_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.session import new_run_dir
     out = new_run_dir(spark, "table_format_roundtrip")
     return table_format_roundtrip(spark, Tables(spark, root).orders, out)
+
+
+TABLE_FORMAT_ROUNDTRIP_SQL = """
+SELECT f AS format, CAST((SELECT count(*) FROM orders) AS BIGINT) AS n_rows,
+       CAST(0 AS BIGINT) AS n_mismatched,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT o_orderstatus FROM orders)) AS INTEGER) AS n_partitions
+FROM (VALUES ('parquet'), ('orc'), ('csv'), ('json')) v(f)"""

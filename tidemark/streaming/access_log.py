@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.session import new_run_dir
-from tidemark.sources.access_log import with_parsed_fields
+from tidemark.sources.access_log import PARSED_REQUESTS_SQL, with_parsed_fields
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (ensure_table, read_batches, read_stream,
                                        run_until_caught_up, write_batch)
@@ -73,3 +73,12 @@ def stream_access_status_minutes_job(spark: SparkSession, root: str) -> DataFram
                              new_run_dir(spark, "stream_access_status_minutes"))
     job.run()
     return job.counts()
+
+
+STREAM_ACCESS_STATUS_MINUTES_SQL = "WITH " + PARSED_REQUESTS_SQL + """
+SELECT date_trunc('minute', request_time) AS minute_start,
+       CASE WHEN status // 100 IN (2, 3, 4, 5) THEN CAST(status // 100 AS VARCHAR) || 'xx'
+            ELSE 'other' END AS status_class,
+       count(*) AS n_requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS n_bytes,
+       max(response_seconds) AS max_response_seconds
+FROM parsed GROUP BY 1, 2"""

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.money import cents
 from tidemark.operators.dedup import first_copy
 from tidemark.plans import sessions as batch_sessions
-from tidemark.plans.web_events import (CLEAN_COLUMNS, KNOWN_EVENT_TYPES, _normalised,
+from tidemark.plans.web_events import (CLEAN_COLUMNS, VALID_EVENTS_SQL, _normalised,
                                        reject_reason)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
@@ -273,3 +273,11 @@ SELECT member_id, count(*) AS n_events,
                          THEN CAST(round(amount * 100) AS BIGINT) END), 0) AS BIGINT) AS net_cents,
        min(event_time) AS first_event_time, max(event_time) AS last_event_time
 FROM valid WHERE member_id IS NOT NULL GROUP BY 1"""
+
+
+# DuckDB statements of what the streams end with (the batch rules).
+
+STREAM_HOURLY_EVENT_COUNTS_SQL = "WITH " + VALID_EVENTS_SQL + HOURLY_EVENT_COUNTS_STREAM_SQL_TAIL
+STREAM_MEMBER_TOTALS_SQL = "WITH " + VALID_EVENTS_SQL + MEMBER_TOTALS_SQL_TAIL
+STREAM_VISITOR_SESSIONS_SQL = ("WITH " + VALID_EVENTS_SQL + batch_sessions.SESSIONS_SQL + """
+SELECT anon_id, session_start, session_end, n_events, n_pages, member_id FROM sessions""")
