@@ -44,7 +44,8 @@ def test_ingest_writes_clean_table_and_is_repeatable(spark, request, scale, scra
     first = w.ingest_web_events(spark, raw, scratch_dir)
     clean = w.read_clean(spark, first["clean"])
     assert_same(clean, w.INGEST_WEB_EVENTS_SQL, root)
-    rejects = spark.read.parquet(first["quarantine"])
+    from tidemark.sources.versioned import read_latest
+    rejects = read_latest(spark, first["quarantine"])
     # Every distinct event lands in exactly one of the two outputs.
     ids = clean.select("event_id").unionByName(rejects.select("event_id"))
     n_distinct = spark.read.parquet(raw).select("event_id").distinct().count()

@@ -20,6 +20,7 @@ from tidemark.session import new_run_dir
 from tidemark.sources.access_log import (PARSED_COLUMNS, PARSED_REQUESTS_SQL, parse_lines,
                                          unparsed_lines)
 from tidemark.sources.tables import Tables, schema_of
+from tidemark.sources.versioned import latest_version_path, write_version
 
 _W = "WITH " + PARSED_REQUESTS_SQL
 
@@ -30,20 +31,22 @@ def _is_error(status):
 
 def parse_access_log(spark: SparkSession, log_path: str, out_dir: str) -> dict[str, str]:
     """Write parsed requests partitioned by request date, and the lines
-    that do not parse (line_no, server, line) to a quarantine table."""
+    that do not parse (line_no, server, line) to a quarantine table, each
+    as a new version below ``out_dir``."""
     lines = spark.read.schema(schema_of("access_log")).parquet(log_path)
     parsed_path = os.path.join(out_dir, "requests")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    (parse_lines(lines).withColumn("request_date", F.to_date("request_time"))
-     .write.mode("overwrite").partitionBy("request_date").parquet(parsed_path))
-    unparsed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    write_version(parse_lines(lines).withColumn("request_date", F.to_date("request_time")),
+                  parsed_path, ["request_date"])
+    write_version(unparsed_lines(lines), quarantine_path)
     return {"requests": parsed_path, "quarantine": quarantine_path}
 
 
 def parse_access_log_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "parse_access_log")
     paths = parse_access_log(spark, f"{root}/access_log.parquet", out)
-    return spark.read.parquet(paths["requests"]).select(*PARSED_COLUMNS)
+    return (spark.read.parquet(latest_version_path(spark, paths["requests"]))
+            .select(*PARSED_COLUMNS))
 
 
 PARSE_ACCESS_LOG_SQL = _W + "\nSELECT * FROM parsed"

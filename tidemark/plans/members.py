@@ -31,6 +31,7 @@ from tidemark.operators.sequence import (carry_forwards, previous_row, running_t
 from tidemark.plans.web_events import VALID_EVENTS_SQL, valid_events
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import Tables, schema_of
+from tidemark.sources.versioned import read_latest, write_version
 
 # Moment the member snapshot was taken: the start of version 1.
 SNAPSHOT_TIME = "2026-03-01 00:00:00"
@@ -259,34 +260,35 @@ FROM best WHERE r = 1"""
 
 def write_member_table(spark: SparkSession, members_path: str, updates_path: str,
                        out_path: str) -> str:
-    """Merge the feed into the snapshot and write the member table to
-    ``out_path``, replacing what was there.  The result depends only on the
-    inputs, so a second run over the same feed changes nothing."""
+    """Merge the feed into the snapshot and write the result as the newest
+    version of the member table at ``out_path`` (earlier versions are kept).
+    The result depends only on the inputs, so a second run over the same
+    feed changes nothing that readers see."""
     members = spark.read.schema(schema_of("members")).parquet(members_path)
     updates = spark.read.schema(schema_of("member_updates")).parquet(updates_path)
-    apply_member_changes(members, updates).write.mode("overwrite").parquet(out_path)
+    write_version(apply_member_changes(members, updates), out_path)
     return out_path
 
 
 def write_member_history(spark: SparkSession, members_path: str, updates_path: str,
                          out_path: str) -> str:
-    """Write the full version history table to ``out_path``."""
+    """Write the full version history as the newest version at ``out_path``."""
     members = spark.read.schema(schema_of("members")).parquet(members_path)
     updates = spark.read.schema(schema_of("member_updates")).parquet(updates_path)
-    member_history_versions(members, updates).write.mode("overwrite").parquet(out_path)
+    write_version(member_history_versions(members, updates), out_path)
     return out_path
 
 
 def apply_member_changes_job(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "apply_member_changes"), "members")
     write_member_table(spark, f"{root}/members.parquet", f"{root}/member_updates.parquet", out)
-    return spark.read.parquet(out).select(*MEMBER_COLUMNS)
+    return read_latest(spark, out).select(*MEMBER_COLUMNS)
 
 
 def member_history_versions_job(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "member_history_versions"), "history")
     write_member_history(spark, f"{root}/members.parquet", f"{root}/member_updates.parquet", out)
-    return spark.read.parquet(out).select(*HISTORY_COLUMNS)
+    return read_latest(spark, out).select(*HISTORY_COLUMNS)
 
 
 def duplicate_member_emails_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ supplier, nation, region).
 Money is summed as integer cents (``cents``).  Fact tables are
 pre-aggregated on their join key before they meet a dimension, so joins
 and shuffles carry one row per key instead of one per fact row.  ``nation``
-and ``region`` are fixed reference tables (25 and 5 rows) and are broadcast;
+and ``region`` are fixed lookup tables (25 and 5 rows) and are broadcast;
 ``customer``, ``part`` and ``supplier`` grow with the data and are joined by
 shuffle, leaving adaptive execution to broadcast them when they are
 measured to be small.

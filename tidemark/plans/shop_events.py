@@ -1,7 +1,7 @@
 """Reports over the clean web-event table.
 
 All of them start from ``valid_events`` (first-received copy per event,
-checked and normalised).  The product catalogue is a fixed-size reference
+checked and normalised).  The product catalogue is a fixed-size lookup
 table (a few thousand rows that do not grow with traffic) and is
 broadcast; the member table grows with the business, so event rows are
 aggregated per member before they meet it.  That also folds the load-test

@@ -24,6 +24,7 @@ from tidemark.functions.text import lower_trim, upper_trim
 from tidemark.operators.dedup import first_copy
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import Tables, schema_of
+from tidemark.sources.versioned import latest_version_path, write_version
 
 # The event types the shop emits.
 KNOWN_EVENT_TYPES = ("view", "click", "search", "add_to_cart", "purchase",
@@ -90,24 +91,26 @@ def web_event_rejects(raw: DataFrame) -> DataFrame:
 
 
 def ingest_web_events(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, str]:
-    """Write the clean table (partitioned by event_date) and the quarantine.
+    """Write the clean table (partitioned by event_date) and the quarantine
+    below ``out_dir``.
 
-    The raw files are read with the declared schema.  Both outputs are
-    replaced as a whole, so running the job again over the same input
-    leaves them unchanged.
+    The raw files are read with the declared schema.  Each run adds a new
+    version of both tables (nothing is deleted), and readers see the newest
+    one, so running the job again over the same input leaves what they see
+    unchanged.
     """
     raw = spark.read.schema(schema_of("web_events")).parquet(raw_path)
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    (valid_events(raw).write.mode("overwrite").partitionBy("event_date")
-     .parquet(clean_path))
-    web_event_rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+    write_version(valid_events(raw), clean_path, ["event_date"])
+    write_version(web_event_rejects(raw), quarantine_path)
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    """Read a clean event table written by the ingest jobs."""
-    return spark.read.schema(clean_schema()).parquet(clean_path).select(*CLEAN_COLUMNS)
+    """Read the newest version of a clean event table."""
+    return (spark.read.schema(clean_schema()).parquet(latest_version_path(spark, clean_path))
+            .select(*CLEAN_COLUMNS))
 
 
 def ingest_web_events_job(spark: SparkSession, root: str) -> DataFrame:

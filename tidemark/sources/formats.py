@@ -30,8 +30,9 @@ def _options(fmt: str) -> dict[str, str]:
 
 
 def write_table(df: DataFrame, path: str, fmt: str, partition_by: str) -> None:
-    """Write ``df`` to ``path`` in ``fmt``, partitioned by one column."""
-    (df.write.mode("overwrite").format(fmt).options(**_options(fmt))
+    """Write ``df`` to the new folder ``path`` in ``fmt``, partitioned by
+    one column (an existing folder is an error, never overwritten)."""
+    (df.write.mode("errorifexists").format(fmt).options(**_options(fmt))
      .partitionBy(partition_by).save(path))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tidemark.session import new_run_dir
 from tidemark.sources.access_log import PARSED_REQUESTS_SQL, with_parsed_fields
 from tidemark.sources.tables import schema_of
-from tidemark.streaming.common import (ensure_table, read_batches, read_stream,
+from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
                                        run_until_caught_up, write_batch)
 
 _DELTA = ("minute_start TIMESTAMP_NTZ, status_class STRING, "
@@ -37,10 +37,12 @@ class AccessStatusStream:
         self.spark = spark
         self.source = source
         self.max_files = max_files_per_trigger
+        self.out = out_dir
         self.paths = {n: os.path.join(out_dir, n) for n in ("deltas", "quarantine",
                                                             "_checkpoint")}
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         lines = batch.dropDuplicates(["line_no"])
         parsed = with_parsed_fields(lines)
         ok = parsed.filter(F.col("_ok"))
@@ -50,18 +52,20 @@ class AccessStatusStream:
             F.count(F.lit(1)).alias("n_requests"),
             F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
             F.max("response_seconds").alias("max_response_seconds"))
-        write_batch(deltas, self.paths["deltas"], batch_id)
+        write_batch(deltas, self.paths["deltas"], batch_id, attempt)
         write_batch(parsed.filter(~F.col("_ok")).select("line_no", "server", "line"),
-                    self.paths["quarantine"], batch_id)
+                    self.paths["quarantine"], batch_id, attempt)
+        commit_batch(self.spark, self.out, batch_id, attempt)
 
     def run(self) -> None:
-        ensure_table(self.spark, self.paths["deltas"], StructType.fromDDL(_DELTA))
-        ensure_table(self.spark, self.paths["quarantine"], StructType.fromDDL(_QUARANTINE))
         stream = read_stream(self.spark, self.source, schema_of("access_log"), self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
+    def quarantine(self) -> DataFrame:
+        return read_batches(self.spark, self.out, "quarantine", StructType.fromDDL(_QUARANTINE))
+
     def counts(self) -> DataFrame:
-        d = read_batches(self.spark, self.paths["deltas"], StructType.fromDDL(_DELTA))
+        d = read_batches(self.spark, self.out, "deltas", StructType.fromDDL(_DELTA))
         return d.groupBy("minute_start", "status_class").agg(
             F.sum("n_requests").cast("bigint").alias("n_requests"),
             F.sum("n_bytes").cast("bigint").alias("n_bytes"),

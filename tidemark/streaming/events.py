@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tidemark.operators.dedup import first_copy
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
-from tidemark.streaming.common import (ensure_table, read_batches, read_stream,
+from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
                                        run_until_caught_up, write_batch)
 
 _SEEN = "event_id BIGINT"
@@ -28,30 +28,31 @@ class EventDedupStream:
         self.spark = spark
         self.source = source
         self.max_files = max_files_per_trigger
+        self.out = out_dir
         self.paths = {n: os.path.join(out_dir, n) for n in ("seen", "deltas", "_checkpoint")}
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Position in stream order, taken before anything reshuffles rows.
         ordered = batch.withColumn("_pos", F.monotonically_increasing_id())
         first = first_copy(ordered, ["event_id"], ["_pos"])
-        seen = (read_batches(self.spark, self.paths["seen"], StructType.fromDDL(_SEEN))
+        attempt = new_attempt()
+        seen = (read_batches(self.spark, self.out, "seen", StructType.fromDDL(_SEEN))
                 .filter(F.col("batch_id") < batch_id).select("event_id"))
         kept = first.join(seen, "event_id", "left_anti")
         key = F.coalesce(F.col("event_type"), F.lit("null"))
         deltas = kept.groupBy("user_id", key.alias("type_key")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("value").alias("total_value"),
             F.count("value").alias("n_value"), F.max("ts").alias("last_ts"))
-        write_batch(deltas, self.paths["deltas"], batch_id)
-        write_batch(first.select("event_id"), self.paths["seen"], batch_id)
+        write_batch(deltas, self.paths["deltas"], batch_id, attempt)
+        write_batch(first.select("event_id"), self.paths["seen"], batch_id, attempt)
+        commit_batch(self.spark, self.out, batch_id, attempt)
 
     def run(self) -> None:
-        ensure_table(self.spark, self.paths["seen"], StructType.fromDDL(_SEEN))
-        ensure_table(self.spark, self.paths["deltas"], StructType.fromDDL(_DELTA))
         stream = read_stream(self.spark, self.source, schema_of("events"), self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
     def totals(self) -> DataFrame:
-        d = read_batches(self.spark, self.paths["deltas"], StructType.fromDDL(_DELTA))
+        d = read_batches(self.spark, self.out, "deltas", StructType.fromDDL(_DELTA))
         per_type = d.groupBy("user_id", "type_key").agg(
             F.sum("n").alias("n"), F.sum("total_value").alias("v"),
             F.sum("n_value").alias("nv"), F.max("last_ts").alias("t"))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tidemark.plans.members import MEMBER_COLUMNS, apply_member_changes, distinct_changes
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
-from tidemark.streaming.common import (ensure_table, read_batches, read_stream,
+from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
                                        run_until_caught_up, write_batch)
 
 
@@ -38,6 +38,7 @@ class MemberChangeStream:
         self.members_path = members_path
         self.source = source
         self.max_files = max_files_per_trigger
+        self.out = out_dir
         self.paths = {n: os.path.join(out_dir, n) for n in ("changes", "rows", "_checkpoint")}
 
     def _snapshot(self) -> DataFrame:
@@ -45,27 +46,29 @@ class MemberChangeStream:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        write_batch(distinct_changes(batch), self.paths["changes"], batch_id)
+        attempt = new_attempt()
+        mine = distinct_changes(batch)
+        write_batch(mine, self.paths["changes"], batch_id, attempt)
         touched = batch.select("member_id").distinct()
-        changes = (read_batches(spark, self.paths["changes"], schema_of("member_updates"))
-                   .filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        earlier = (read_batches(spark, self.out, "changes", schema_of("member_updates"))
+                   .filter(F.col("batch_id") < batch_id).drop("batch_id")
                    .join(touched, "member_id", "left_semi"))
+        changes = earlier.unionByName(mine)
         snap = self._snapshot().join(touched, "member_id", "left_semi")
         current = apply_member_changes(snap, changes).withColumn("exists", F.lit(True))
         gone = (touched.join(current, "member_id", "left_anti")
                 .select("member_id", F.lit(False).alias("exists")))
         rows = current.unionByName(gone, allowMissingColumns=True)
-        write_batch(rows, self.paths["rows"], batch_id)
+        write_batch(rows, self.paths["rows"], batch_id, attempt)
+        commit_batch(spark, self.out, batch_id, attempt)
 
     def run(self) -> None:
-        ensure_table(self.spark, self.paths["changes"], schema_of("member_updates"))
-        ensure_table(self.spark, self.paths["rows"], _member_row_schema())
         stream = read_stream(self.spark, self.source, schema_of("member_updates"),
                              self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
     def member_table(self) -> DataFrame:
-        rows = read_batches(self.spark, self.paths["rows"], _member_row_schema())
+        rows = read_batches(self.spark, self.out, "rows", _member_row_schema())
         latest = rows.groupBy("member_id").agg(F.max("batch_id").alias("_last"))
         newest = rows.join(latest, (rows.member_id == latest.member_id)
                            & (rows.batch_id == latest._last), "left_semi")

@@ -24,7 +24,7 @@ from tidemark.plans.web_events import (CLEAN_COLUMNS, VALID_EVENTS_SQL, _normali
                                        reject_reason)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
-from tidemark.streaming.common import (ensure_table, read_batches, read_stream,
+from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
                                        run_until_caught_up, write_batch)
 
 # Redeliveries arrive at most this many days after the first copy; one
@@ -36,14 +36,15 @@ HOURLY_MAX_LATE_HOURS = 2
 
 
 def _first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
-                  seen_path: str) -> DataFrame:
+                  out_dir: str) -> DataFrame:
     """Events of this batch not handled before: earliest copy per id."""
     first = first_copy(batch, ["event_id"], ["received_time"])
     lo = batch.agg(F.min("received_time")).first()[0]
     if lo is None:
         return first.limit(0)
     horizon = F.date_sub(F.lit(lo.date()), REDELIVERY_DAYS + 1)
-    seen = (read_batches(spark, seen_path, StructType.fromDDL(_SEEN_DDL), ["received_date"])
+    seen = (read_batches(spark, out_dir, "seen", StructType.fromDDL(_SEEN_DDL),
+                         ["received_date"])
             .filter((F.col("batch_id") < batch_id) & (F.col("received_date") >= horizon))
             .select("event_id"))
     return first.join(seen, "event_id", "left_anti")
@@ -72,81 +73,92 @@ class WebEventStream:
     # -- micro-batch step -------------------------------------------------
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        new = _first_copies(spark, batch, batch_id, self.paths["seen"]).persist()
+        attempt = new_attempt()
+        new = _first_copies(spark, batch, batch_id, self.out).persist()
         try:
             reason = reject_reason(F.col("event_time"), F.col("received_time"),
                                    F.col("event_type"))
             tagged = new.withColumn("reason", reason)
             valid = _normalised(tagged.filter(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
+            if "clean" in self.outputs or "sessions" in self.outputs:
+                self._write(valid, "clean", batch_id, attempt, ["event_date"])
             if "clean" in self.outputs:
-                write_batch(valid, self.paths["clean"], batch_id, ["event_date"])
-                write_batch(tagged.filter(F.col("reason").isNotNull())
+                self._write(tagged.filter(F.col("reason").isNotNull())
                             .select("event_id", "reason", "event_time", "received_time",
-                                    "event_type"),
-                            self.paths["quarantine"], batch_id)
+                                    "event_type"), "quarantine", batch_id, attempt)
             if "hourly" in self.outputs:
-                self._hourly(valid, batch, batch_id)
+                self._hourly(valid, batch, batch_id, attempt)
             if "member_totals" in self.outputs:
-                self._member_deltas(valid, batch_id)
+                self._member_deltas(valid, batch_id, attempt)
             if "sessions" in self.outputs:
-                self._sessions(valid, batch_id)
-            # Written last: a batch counts as handled only once all its
-            # outputs exist, and a replay rewrites all of them.
-            write_batch(new.select("event_id", F.to_date("received_time")
+                self._sessions(valid, batch_id, attempt)
+            self._write(new.select("event_id", F.to_date("received_time")
                                    .alias("received_date")),
-                        self.paths["seen"], batch_id, ["received_date"])
+                        "seen", batch_id, attempt, ["received_date"])
+            commit_batch(spark, self.out, batch_id, attempt)
         finally:
             new.unpersist()
 
+    def _write(self, df: DataFrame, name: str, batch_id: int, attempt: str,
+               partition_by=()) -> None:
+        write_batch(df, self.paths[name], batch_id, attempt, partition_by)
+
+    def _committed(self, name: str, ddl: str, partition_by=()) -> DataFrame:
+        schema = _clean_schema() if name == "clean" else StructType.fromDDL(ddl)
+        return read_batches(self.spark, self.out, name, schema, partition_by)
+
     # -- hourly counts ----------------------------------------------------
-    def _hourly(self, valid: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def _hourly(self, valid: DataFrame, batch: DataFrame, batch_id: int,
+                attempt: str) -> None:
         """Keep (hour, type, visitor, event) rows of events at most two
         hours late, then emit every hour that can no longer change: an
         event of hour [s, s+1h) must be received by s+3h."""
         late = F.col("received_time") - F.col("event_time")
         rows = (valid.filter(late <= F.expr(f"INTERVAL {HOURLY_MAX_LATE_HOURS} HOURS"))
                 .select(F.date_trunc("hour", "event_time").cast("timestamp_ntz")
-                        .alias("window_start"), "event_type", "anon_id", "event_id"))
-        write_batch(rows.withColumn("window_date", F.to_date("window_start")),
-                    self.paths["hourly_rows"], batch_id, ["window_date"])
+                        .alias("window_start"), "event_type", "anon_id", "event_id")
+                .withColumn("window_date", F.to_date("window_start")))
+        self._write(rows, "hourly_rows", batch_id, attempt, ["window_date"])
         hi = batch.agg(F.max("received_time")).first()[0]
-        self._emit_hours(batch_id, hi)
-
-    def _emit_hours(self, batch_id: int, received_upto) -> None:
-        spark = self.spark
-        schema = StructType.fromDDL("window_start TIMESTAMP_NTZ, event_type STRING, "
-                                    "anon_id STRING, event_id BIGINT")
-        rows = read_batches(spark, self.paths["hourly_rows"], schema, ["window_date"])
+        self._emit_hours(batch_id, attempt, hi, rows)
+
+    def _emit_hours(self, batch_id: int, attempt: str, received_upto,
+                    current: DataFrame | None) -> None:
+        rows = (self._committed("hourly_rows", _HOURLY_ROWS_DDL, ["window_date"])
+                .filter(F.col("batch_id") < batch_id).drop("batch_id")
+                .withColumn("window_date", F.col("window_date").cast("date")))
+        if current is not None:
+            rows = rows.unionByName(current)
         if received_upto is not None:
             # Hours emitted by earlier batches end before this point; rows
             # of older hours need not be read (partition pruning).
-            rows = rows.filter(F.col("window_date").cast("date")
+            rows = rows.filter(F.col("window_date")
                                >= F.date_sub(F.lit(received_upto.date()), 2))
-        done_schema = StructType.fromDDL(_HOURLY_DDL)
-        done = read_batches(spark, self.paths["hourly"], done_schema) \
-            .filter(F.col("batch_id") < batch_id).select("window_start").distinct()
-        closing = F.col("window_start") + F.expr(f"INTERVAL {HOURLY_MAX_LATE_HOURS + 1} HOURS")
-        ready = rows.filter(F.col("batch_id") <= batch_id)
-        if received_upto is not None:
-            ready = ready.filter(closing < F.lit(received_upto))
-        ready = ready.join(done, "window_start", "left_anti")
+            closing = F.col("window_start") + F.expr(
+                f"INTERVAL {HOURLY_MAX_LATE_HOURS + 1} HOURS")
+            rows = rows.filter(closing < F.lit(received_upto))
+        done = (self._committed("hourly", _HOURLY_DDL).filter(F.col("batch_id") < batch_id)
+                .select("window_start").distinct())
+        ready = rows.join(done, "window_start", "left_anti")
         counts = (ready.groupBy("window_start", "event_type")
                   .agg(F.countDistinct("event_id").alias("n_events"),
                        F.countDistinct("anon_id").alias("n_visitors"))
                   .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                           .alias("window_end"), "event_type", "n_events", "n_visitors"))
-        write_batch(counts, self.paths["hourly"], batch_id)
+        self._write(counts, "hourly", batch_id, attempt)
 
     def finish_hours(self) -> None:
         """Emit the hours still open when the input has ended."""
-        ensure_table(self.spark, self.paths["hourly"], StructType.fromDDL(_HOURLY_DDL))
-        last = read_batches(self.spark, self.paths["hourly_rows"], StructType.fromDDL(
-            "window_start TIMESTAMP_NTZ"), ["window_date"]).agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            self._emit_hours(int(last) + 1, None)
+        last = self._committed("hourly_rows", _HOURLY_ROWS_DDL, ["window_date"]) \
+            .agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        attempt = new_attempt()
+        self._emit_hours(int(last) + 1, attempt, None, None)
+        commit_batch(self.spark, self.out, int(last) + 1, attempt)
 
     # -- member totals ----------------------------------------------------
-    def _member_deltas(self, valid: DataFrame, batch_id: int) -> None:
+    def _member_deltas(self, valid: DataFrame, batch_id: int, attempt: str) -> None:
         """Per-member partial totals of this batch; totals merge them."""
         et = F.col("event_type")
         money = et.isin("purchase", "refund") & F.col("amount").isNotNull()
@@ -156,47 +168,38 @@ class WebEventStream:
                        F.sum(F.when(money, cents(F.col("amount")))).alias("net_cents"),
                        F.min("event_time").alias("first_event_time"),
                        F.max("event_time").alias("last_event_time")))
-        write_batch(deltas, self.paths["member_deltas"], batch_id)
+        self._write(deltas, "member_deltas", batch_id, attempt)
 
     # -- sessions ---------------------------------------------------------
-    def _sessions(self, valid: DataFrame, batch_id: int) -> None:
+    def _sessions(self, valid: DataFrame, batch_id: int, attempt: str) -> None:
         """Re-derive the sessions of the visitors seen in this batch from
         all their stored events; a late event can merge two sessions, so
         a visitor's rows of this batch replace its earlier rows."""
-        spark = self.spark
-        write_batch(valid, self.paths["clean"], batch_id, ["event_date"])
         touched = valid.select("anon_id").distinct()
-        events = read_batches(spark, self.paths["clean"], _clean_schema(), ["event_date"]) \
-            .filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        mine = events.join(touched, "anon_id", "left_semi")
+        earlier = (self._committed("clean", "", ["event_date"])
+                   .filter(F.col("batch_id") < batch_id)
+                   .select(*CLEAN_COLUMNS[:-1]).join(touched, "anon_id", "left_semi"))
+        mine = earlier.unionByName(valid.select(*CLEAN_COLUMNS[:-1]))
         sess = batch_sessions.sessions_from_events(batch_sessions.sessionized_events(mine))
-        write_batch(sess.select(*SESSION_COLUMNS), self.paths["sessions"], batch_id)
+        self._write(sess.select(*SESSION_COLUMNS), "sessions", batch_id, attempt)
 
     # -- running ----------------------------------------------------------
     def run(self) -> None:
         """Process all files available now (resuming from the checkpoint)."""
-        spark = self.spark
-        ensure_table(spark, self.paths["seen"], StructType.fromDDL(_SEEN_DDL), ["received_date"])
-        ensure_table(spark, self.paths["clean"], _clean_schema(), ["event_date"])
-        ensure_table(spark, self.paths["hourly_rows"], StructType.fromDDL(
-            "window_start TIMESTAMP_NTZ, event_type STRING, anon_id STRING, event_id BIGINT, "
-            "window_date DATE"), ["window_date"])
-        ensure_table(spark, self.paths["hourly"], StructType.fromDDL(_HOURLY_DDL))
-        stream = read_stream(spark, self.source, schema_of("web_events"), self.max_files)
+        stream = read_stream(self.spark, self.source, schema_of("web_events"), self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
     # -- reading results --------------------------------------------------
     def clean_table(self) -> DataFrame:
-        return read_batches(self.spark, self.paths["clean"], _clean_schema(),
-                            ["event_date"]).select(*CLEAN_COLUMNS)
+        return (self._committed("clean", "", ["event_date"])
+                .withColumn("event_date", F.col("event_date").cast("date"))
+                .select(*CLEAN_COLUMNS))
 
     def hourly_counts(self) -> DataFrame:
-        return read_batches(self.spark, self.paths["hourly"],
-                            StructType.fromDDL(_HOURLY_DDL)).drop("batch_id")
+        return self._committed("hourly", _HOURLY_DDL).drop("batch_id")
 
     def member_totals(self) -> DataFrame:
-        d = read_batches(self.spark, self.paths["member_deltas"], StructType.fromDDL(
-            _DELTA_DDL))
+        d = self._committed("member_deltas", _DELTA_DDL)
         return d.groupBy("member_id").agg(
             F.sum("n_events").cast("bigint").alias("n_events"),
             F.sum("n_purchases").cast("bigint").alias("n_purchases"),
@@ -205,7 +208,7 @@ class WebEventStream:
             F.max("last_event_time").alias("last_event_time"))
 
     def sessions(self) -> DataFrame:
-        s = read_batches(self.spark, self.paths["sessions"], StructType.fromDDL(_SESSION_DDL))
+        s = self._committed("sessions", _SESSION_DDL)
         latest = s.groupBy("anon_id").agg(F.max("batch_id").alias("_last"))
         return (s.join(latest, (s.anon_id == latest.anon_id)
                        & (s.batch_id == latest._last), "left_semi")
@@ -216,6 +219,8 @@ def _clean_schema() -> StructType:
     return schema_of("web_events").add("event_date", "date")
 
 
+_HOURLY_ROWS_DDL = ("window_start TIMESTAMP_NTZ, event_type STRING, anon_id STRING, "
+                    "event_id BIGINT")
 _HOURLY_DDL = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, event_type STRING, "
                "n_events BIGINT, n_visitors BIGINT")
 _DELTA_DDL = ("member_id BIGINT, n_events BIGINT, n_purchases BIGINT, net_cents BIGINT, "
