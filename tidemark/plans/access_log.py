@@ -82,10 +82,10 @@ WHERE rank <= 20"""
 
 def top_client_ips(reqs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses with bytes sent and share."""
-    total = reqs.select(F.count(F.lit(1))).scalar()
     per = reqs.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    total = per.select(F.sum("n_requests")).scalar()
     top = top_k(per, [F.col("n_requests").desc(), F.col("client_ip").asc()], k)
     return top.select(F.col("rank").cast("int"), "client_ip", "n_requests", "n_bytes",
                       (F.col("n_requests") / total).alias("share"))
@@ -103,10 +103,10 @@ WHERE rank <= 10"""
 
 def browser_share(reqs: DataFrame) -> DataFrame:
     """Share of requests per browser family."""
-    total = reqs.select(F.count(F.lit(1))).scalar()
-    return (reqs.groupBy(browser_family(F.col("user_agent")).alias("family"))
-            .agg(F.count(F.lit(1)).alias("n_requests"))
-            .withColumn("share", F.col("n_requests") / total))
+    per = (reqs.groupBy(browser_family(F.col("user_agent")).alias("family"))
+           .agg(F.count(F.lit(1)).alias("n_requests")))
+    total = per.select(F.sum("n_requests")).scalar()
+    return per.withColumn("share", F.col("n_requests") / total)
 
 
 BROWSER_SHARE_SQL = _W + """
@@ -127,12 +127,12 @@ FROM f GROUP BY 1"""
 def heavy_client_ips(reqs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Clients sending at least ``min_share`` of all requests, with signals
     that tell crawlers (many paths, no referrer, bursts) from gateways."""
-    total = reqs.select(F.count(F.lit(1))).scalar()
     per = reqs.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.countDistinct("path").alias("n_paths"),
         F.count(F.when(F.col("referrer").isNull(), 1)).alias("_no_ref"),
         F.array_sort(F.collect_set("user_agent")).alias("agents"))
+    total = per.select(F.sum("n_requests")).scalar()
     heavy = per.filter(F.col("n_requests") >= F.lit(min_share) * total)
     minute = F.date_trunc("minute", "request_time")
     peaks = (reqs.join(heavy.select("client_ip"), "client_ip", "left_semi")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,17 +78,29 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return _normalised(ok).select(*CLEAN_COLUMNS)
 
 
-def web_event_rejects(raw: DataFrame) -> DataFrame:
-    """Events the clean table leaves out, with the first failed check and
-    the number of delivered copies."""
+def checked_copies(raw: DataFrame) -> DataFrame:
+    """Kept copy of every event with ``n_copies`` (all delivered rows of
+    the id) and ``reason`` (NULL when the event is valid)."""
     w = Window.partitionBy("event_id").orderBy("received_time")
     ranked = (raw.withColumn("_n", F.row_number().over(w))
               .withColumn("n_copies", F.count(F.lit(1)).over(
                   w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    kept = ranked.filter(F.col("_n") == 1)
     reason = reject_reason(F.col("event_time"), F.col("received_time"), F.col("event_type"))
-    return (kept.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select(*REJECT_COLUMNS))
+    return ranked.filter(F.col("_n") == 1).drop("_n").withColumn("reason", reason)
+
+
+def _rejects_of(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def _valid_of(checked: DataFrame) -> DataFrame:
+    return _normalised(checked.filter(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
+
+
+def web_event_rejects(raw: DataFrame) -> DataFrame:
+    """Events the clean table leaves out, with the first failed check and
+    the number of delivered copies."""
+    return _rejects_of(checked_copies(raw))
 
 
 def ingest_web_events(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, str]:
@@ -102,8 +115,14 @@ def ingest_web_events(spark: SparkSession, raw_path: str, out_dir: str) -> dict[
     raw = spark.read.schema(schema_of("web_events")).parquet(raw_path)
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    write_version(valid_events(raw), clean_path, ["event_date"])
-    write_version(web_event_rejects(raw), quarantine_path)
+    # Both tables come from one deduplication: kept on executors (memory,
+    # spilling to disk) between the two writes instead of shuffling twice.
+    checked = checked_copies(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_version(_valid_of(checked), clean_path, ["event_date"])
+        write_version(_rejects_of(checked), quarantine_path)
+    finally:
+        checked.unpersist()
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.spread import spread
+
 # One anchored pattern for the whole line; \z (not $) so that a trailing
 # line break does not pass as well formed.
 LINE_PATTERN = (r'^(\S+) - (\S+) \[(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2}) \+0000\] '
@@ -29,6 +31,12 @@ PARSED_COLUMNS = ["line_no", "server", "client_ip", "user_name", "request_time",
                   "response_seconds"]
 
 
+# The match rewrites a line into its groups separated by this character;
+# a line whose fields contain it falls back to one extraction per group.
+_SEP = "\u0001"
+_REWRITE = _SEP.join(f"${i}" for i in range(1, len(GROUPS) + 1))
+
+
 def _group(line: Column, name: str) -> Column:
     return F.regexp_extract(line, LINE_PATTERN, GROUPS[name])
 
@@ -38,31 +46,41 @@ def _dash_null(c: Column) -> Column:
 
 
 def with_parsed_fields(lines: DataFrame) -> DataFrame:
-    """Add the parsed request columns and ``_ok`` (line is well formed)."""
+    """Add the parsed request columns and ``_ok`` (line is well formed).
+
+    One regular-expression match per line: a matching line is rewritten
+    into its groups joined by a separator and split; only lines whose
+    fields contain the separator are matched again group by group.
+    """
     line = F.col("line")
-    matched = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
-    stamp = F.try_to_timestamp(_group(line, "_stamp"), F.lit(STAMP_FORMAT))
-    df = lines.withColumn("_m", matched)
+    rewritten = F.regexp_replace(line, LINE_PATTERN, _REWRITE)
+    df = (spread(lines)
+          .withColumn("_m", F.coalesce(rewritten != line, F.lit(False)))
+          .withColumn("_f", F.when(F.col("_m"), F.split(rewritten, _SEP, -1))))
+    clean_split = F.size("_f") == len(GROUPS)
 
     def field(name: str) -> Column:
-        return F.when(F.col("_m"), _group(line, name))
+        return F.when(F.col("_m"), F.when(clean_split, F.col("_f")[GROUPS[name] - 1])
+                      .otherwise(_group(line, name)))
 
+    stamp = F.try_to_timestamp(field("_stamp"), F.lit(STAMP_FORMAT))
     df = df.select(
         "*",
         field("client_ip").alias("client_ip"),
         _dash_null(field("user_name")).alias("user_name"),
-        F.when(F.col("_m"), stamp.cast("timestamp_ntz")).alias("request_time"),
+        stamp.cast("timestamp_ntz").alias("request_time"),
         field("method").alias("method"),
         field("path").alias("path"),
         field("protocol").alias("protocol"),
         field("status").try_cast("int").alias("status"),
         _dash_null(field("bytes")).try_cast("bigint").alias("bytes"),
+        field("bytes").alias("_raw_bytes"),
         _dash_null(field("referrer")).alias("referrer"),
         _dash_null(field("user_agent")).alias("user_agent"),
         field("response_seconds").try_cast("double").alias("response_seconds"))
     ok = (F.col("_m") & F.col("request_time").isNotNull()
-          & (F.col("bytes").isNotNull() | (field("bytes") == "-")))
-    return df.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_m")
+          & (F.col("bytes").isNotNull() | (F.col("_raw_bytes") == "-")))
+    return df.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_m", "_f", "_raw_bytes")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
