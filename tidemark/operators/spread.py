@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+SPREAD_COL = "_spread_part"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -10,12 +14,19 @@ def spread(df: DataFrame) -> DataFrame:
     fewer partitions than that (a single large file with one row group is
     otherwise read, parsed and tokenised by one task).  Inputs that are
     already split finely, as any large table is, pass through unchanged,
-    so the extra shuffle only happens where it buys parallelism."""
+    so the extra shuffle only happens where it buys parallelism.
+
+    The result carries ``_spread_part`` (the partition id).  The optimizer
+    treats it as non-deterministic and pushes no filter below it, so a
+    filter on parsed values stays after the repartition instead of being
+    evaluated in the single scan task; keep the column until such filters
+    are applied, then drop it.
+    """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access plan as usual
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)
+        return df.withColumn(SPREAD_COL, F.spark_partition_id())
+    if current < target:
+        df = df.repartition(target)
+    return df.withColumn(SPREAD_COL, F.spark_partition_id())

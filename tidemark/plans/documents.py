@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import whitespace_tokens, words
-from tidemark.operators.spread import spread
+from tidemark.operators.spread import SPREAD_COL, spread
 from tidemark.sources.tables import Tables
 
 CHUNK_TOKENS = 200
@@ -20,7 +20,7 @@ CHUNK_TOKENS = 200
 def word_counts_by_lang(documents: DataFrame) -> DataFrame:
     """Occurrences and documents per (language, word)."""
     w = words(F.col("text"))
-    documents = spread(documents)
+    documents = spread(documents).drop(SPREAD_COL)
     occurrences = documents.select("lang", F.explode(w).alias("word"),
                                    F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
     per_doc = documents.select("lang", F.explode(F.array_distinct(w)).alias("word"),
@@ -38,7 +38,7 @@ def document_text_stats(documents: DataFrame) -> DataFrame:
     lines = (F.when(text == "", F.lit(0))
              .otherwise(pieces - F.when(text.endswith("\n"), 1).otherwise(0)))
     n_chars = F.char_length(text).cast("bigint")
-    return spread(documents).select(
+    return spread(documents).drop(SPREAD_COL).select(
         "doc_id", F.when(text.isNotNull(), n_chars).alias("n_chars"),
         F.when(text.isNotNull(), F.size(w)).cast("bigint").alias("n_words"),
         F.when(text.isNotNull(), F.size(F.array_distinct(w))).cast("bigint")
@@ -52,8 +52,8 @@ def document_chunks(documents: DataFrame, size: int = CHUNK_TOKENS) -> DataFrame
     """Consecutive chunks of at most ``size`` whitespace-separated tokens."""
     toks = whitespace_tokens(F.col("text"))
     n_chunks = F.ceil(F.size("_toks") / size).cast("int")
-    chunked = (spread(documents).select("doc_id", toks.alias("_toks"))
-               .filter(F.size("_toks") > 0)
+    chunked = (spread(documents).select("doc_id", toks.alias("_toks"), SPREAD_COL)
+               .filter((F.size("_toks") > 0) & (F.col(SPREAD_COL) >= 0))
                .select("doc_id", F.transform(
                    F.sequence(F.lit(0), n_chunks - 1),
                    lambda i: F.slice("_toks", i * size + 1, size)).alias("_chunks")))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.spread import spread
+from tidemark.operators.spread import SPREAD_COL, spread
 
 # One anchored pattern for the whole line; \z (not $) so that a trailing
 # line break does not pass as well formed.
@@ -79,8 +79,10 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         _dash_null(field("user_agent")).alias("user_agent"),
         field("response_seconds").try_cast("double").alias("response_seconds"))
     ok = (F.col("_m") & F.col("request_time").isNotNull()
-          & (F.col("bytes").isNotNull() | (F.col("_raw_bytes") == "-")))
-    return df.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_m", "_f", "_raw_bytes")
+          & (F.col("bytes").isNotNull() | (F.col("_raw_bytes") == "-"))
+          & (F.col(SPREAD_COL) >= 0))  # keeps filters on _ok after the spread
+    return (df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+            .drop("_m", "_f", "_raw_bytes", SPREAD_COL))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
