@@ -482,10 +482,30 @@ def order_value_median_by_priority(orders) -> DataFrame:
 
 
 ORDER_VALUE_MEDIAN_BY_PRIORITY_SQL = """
-SELECT o_orderpriority, count(*) AS n_orders,
-       quantile_cont(o_totalprice, 0.25) AS p25, quantile_cont(o_totalprice, 0.5) AS p50,
-       quantile_cont(o_totalprice, 0.75) AS p75
-FROM orders GROUP BY 1"""
+WITH v AS (
+  SELECT o_orderpriority, o_totalprice AS x,
+         row_number() OVER (PARTITION BY o_orderpriority ORDER BY o_totalprice) - 1 AS i,
+         count(*) OVER (PARTITION BY o_orderpriority) AS n
+  FROM orders WHERE o_totalprice IS NOT NULL),
+q AS (SELECT * FROM (VALUES ('p25', 0.25), ('p50', 0.5), ('p75', 0.75)) t(name, q)),
+h AS (
+  SELECT DISTINCT o_orderpriority, name, CAST(q AS DOUBLE) * CAST(n - 1 AS DOUBLE) AS h, n FROM v, q),
+pick AS (
+  SELECT h.o_orderpriority, name, h.h - floor(h.h) AS f,
+         max(CASE WHEN i = CAST(floor(h.h) AS BIGINT) THEN x END) AS lo,
+         max(CASE WHEN i = CAST(floor(h.h) AS BIGINT) + 1 THEN x END) AS hi
+  FROM h JOIN v ON h.o_orderpriority IS NOT DISTINCT FROM v.o_orderpriority
+  GROUP BY 1, 2, 3),
+val AS (
+  SELECT o_orderpriority, name,
+         CASE WHEN f = 0 OR hi IS NULL THEN lo ELSE lo + f * (hi - lo) END AS value FROM pick),
+c AS (SELECT o_orderpriority, count(*) AS n_orders FROM orders GROUP BY 1)
+SELECT c.o_orderpriority, c.n_orders,
+       max(CASE WHEN name = 'p25' THEN value END) AS p25,
+       max(CASE WHEN name = 'p50' THEN value END) AS p50,
+       max(CASE WHEN name = 'p75' THEN value END) AS p75
+FROM c LEFT JOIN val ON c.o_orderpriority IS NOT DISTINCT FROM val.o_orderpriority
+GROUP BY 1, 2"""
 
 
 # ------------------------------------------------------------ job entries --
