@@ -24,10 +24,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 _BEFORE = -1
 BUCKET = "_bucket"
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder.
+
+    Each step reads its input twice (ordered rows and the per-bucket
+    summary), and the two reads prune columns differently, so Spark cannot
+    share them; without a cut every chained step would recompute all steps
+    before it twice over.  The checkpoint computes the input once and
+    survives the loss of an executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Bucket of rows whose time is unknown: after every real bucket.
 UNKNOWN_TIME_BUCKET = "9999-12-31 00:00:00"
 
@@ -54,6 +68,7 @@ def carry_forwards(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     carry a value that may itself be NULL.
     """
     keys = list(keys)
+    df = _materialized(df)
     part = Window.partitionBy(*keys, bucket).orderBy(*order)
     end = Window.currentRow if inclusive else _BEFORE
     local = part.rowsBetween(Window.unboundedPreceding, end)
@@ -91,6 +106,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ``value``s over this row and all earlier rows of the key along
     ``order``; NULL while there are none."""
     keys = list(keys)
+    df = _materialized(df)
     part = Window.partitionBy(*keys, bucket).orderBy(*order)
     upto = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_prev = (Window.partitionBy(*keys).orderBy(bucket)
