@@ -143,3 +143,35 @@ def test_stream_member_upserts_equal_batch(spark, request, scale, tmp_path):
     job = MemberChangeStream(spark, f"{root}/members.parquet", src, str(tmp_path / "out"), 1)
     job.run()
     assert_same(job.member_table(), m.APPLY_MEMBER_CHANGES_SQL, root)
+
+
+def test_late_event_merges_sessions_across_batches(spark, tmp_path):
+    # Made-up events: two sessions an hour apart, then a late event between them.
+    import datetime as dt
+    import pyarrow as pa
+    from tidemark.sources.tables import schema_of
+    t0 = dt.datetime(2026, 3, 10, 10, 0)
+
+    def event(i, minutes, received_minutes, page):
+        return {"event_id": i, "event_time": t0 + dt.timedelta(minutes=minutes),
+                "received_time": t0 + dt.timedelta(minutes=received_minutes),
+                "member_id": None, "anon_id": "c-000000000001", "device": "web",
+                "event_type": "view", "page": page, "referrer": None, "product_id": None,
+                "amount": None, "currency": None, "order_ref": None, "props": None,
+                "tags": None}
+
+    src = tmp_path / "src"
+    src.mkdir()
+    arrow_schema = spark.createDataFrame([], schema_of("web_events")).toArrow().schema
+    first = [event(1, 0, 1, "/a"), event(2, 60, 61, "/b")]
+    pq.write_table(pa.Table.from_pylist(first, arrow_schema), src / "part-0.parquet")
+    job = WebEventStream(spark, str(src), str(tmp_path / "out"), ("sessions",), 1)
+    job.run()
+    assert job.sessions().count() == 2
+    late = [event(3, 30, 90, "/c")]   # 30 minutes from both: bridges them
+    pq.write_table(pa.Table.from_pylist(late, arrow_schema), src / "part-1.parquet")
+    os.utime(src / "part-1.parquet", (2_000_000_000, 2_000_000_000))
+    job.run()
+    rows = job.sessions().collect()
+    assert [(r.session_start, r.session_end, r.n_events, r.n_pages) for r in rows] == [
+        (t0, t0 + dt.timedelta(minutes=60), 3, 3)]

@@ -68,7 +68,7 @@ class WebEventStream:
         self.max_files = max_files_per_trigger
         self.paths = {name: os.path.join(out_dir, name) for name in
                       ("seen", "clean", "quarantine", "hourly_rows", "hourly",
-                       "member_deltas", "sessions", "_checkpoint")}
+                       "member_deltas", "sessions", "retired", "_checkpoint")}
 
     # -- micro-batch step -------------------------------------------------
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -172,16 +172,60 @@ class WebEventStream:
 
     # -- sessions ---------------------------------------------------------
     def _sessions(self, valid: DataFrame, batch_id: int, attempt: str) -> None:
-        """Re-derive the sessions of the visitors seen in this batch from
-        all their stored events; a late event can merge two sessions, so
-        a visitor's rows of this batch replace its earlier rows."""
-        touched = valid.select("anon_id").distinct()
-        earlier = (self._committed("clean", "", ["event_date"])
-                   .filter(F.col("batch_id") < batch_id)
-                   .select(*CLEAN_COLUMNS[:-1]).join(touched, "anon_id", "left_semi"))
-        mine = earlier.unionByName(valid.select(*CLEAN_COLUMNS[:-1]))
-        sess = batch_sessions.sessions_from_events(batch_sessions.sessionized_events(mine))
+        """Update the sessions the batch's events can change.
+
+        A new event at time t can only extend or merge sessions that come
+        within the gap of t.  Per visitor, the span covering its new events
+        and those sessions is re-sessionized from the stored events in that
+        span; the new sessions are written and the sessions they replace
+        are retired.  Work per batch follows the batch, not the history.
+        """
+        gap = F.expr(f"INTERVAL {batch_sessions.SESSION_GAP_MINUTES} MINUTES")
+        new_span = valid.groupBy("anon_id").agg(F.min("event_time").alias("_lo"),
+                                               F.max("event_time").alias("_hi"))
+        current = self._current_sessions(batch_id).join(new_span, "anon_id", "left_semi")
+        new_times = valid.select(F.col("anon_id").alias("_a"), F.col("event_time").alias("_t"))
+        touched = (current.join(new_times, (current.anon_id == F.col("_a"))
+                                & (F.col("_t") >= current.session_start - gap)
+                                & (F.col("_t") <= current.session_end + gap), "left_semi"))
+        spans = (touched.select("anon_id", F.col("session_start").alias("_lo"),
+                                F.col("session_end").alias("_hi"))
+                 .unionByName(new_span)
+                 .groupBy("anon_id").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
+        stored = (self._committed("clean", "", ["event_date"])
+                  .filter(F.col("batch_id") < batch_id)
+                  .withColumn("event_date", F.col("event_date").cast("date"))
+                  .select(*CLEAN_COLUMNS[:-1], "event_date"))
+        in_span = (stored.join(spans.select(F.col("anon_id").alias("_s_anon"),
+                                            F.to_date("_lo").alias("_dlo"),
+                                            F.to_date("_hi").alias("_dhi"), "_lo", "_hi"),
+                               (stored.anon_id == F.col("_s_anon"))
+                               & stored.event_date.between(F.col("_dlo"), F.col("_dhi"))
+                               & stored.event_time.between(F.col("_lo"), F.col("_hi")))
+                   .select(*CLEAN_COLUMNS[:-1]))
+        events = in_span.unionByName(valid.select(*CLEAN_COLUMNS[:-1]))
+        sess = batch_sessions.sessions_from_events(batch_sessions.sessionized_events(events))
+        # Every live session overlapping a span is rebuilt from the span's
+        # events, so all of them are retired (not only those touched).
+        replaced = (current.join(spans.select(F.col("anon_id").alias("_s_anon"), "_lo", "_hi"),
+                                 (current.anon_id == F.col("_s_anon"))
+                                 & (current.session_start <= F.col("_hi"))
+                                 & (current.session_end >= F.col("_lo")), "left_semi"))
         self._write(sess.select(*SESSION_COLUMNS), "sessions", batch_id, attempt)
+        self._write(replaced.select("anon_id", "session_start"), "retired", batch_id, attempt)
+
+    def _current_sessions(self, before_batch: int | None = None) -> DataFrame:
+        """Sessions not retired by a later batch."""
+        s = self._committed("sessions", _SESSION_DDL)
+        r = self._committed("retired", "anon_id STRING, session_start TIMESTAMP_NTZ")
+        if before_batch is not None:
+            s = s.filter(F.col("batch_id") < before_batch)
+            r = r.filter(F.col("batch_id") < before_batch)
+        r = r.select(F.col("anon_id").alias("_ra"), F.col("session_start").alias("_rs"),
+                     F.col("batch_id").alias("_rb"))
+        live = s.join(r, (s.anon_id == r._ra) & (s.session_start == r._rs)
+                      & (r._rb > s.batch_id), "left_anti")
+        return live.select(*SESSION_COLUMNS)
 
     # -- running ----------------------------------------------------------
     def run(self) -> None:
@@ -208,11 +252,7 @@ class WebEventStream:
             F.max("last_event_time").alias("last_event_time"))
 
     def sessions(self) -> DataFrame:
-        s = self._committed("sessions", _SESSION_DDL)
-        latest = s.groupBy("anon_id").agg(F.max("batch_id").alias("_last"))
-        return (s.join(latest, (s.anon_id == latest.anon_id)
-                       & (s.batch_id == latest._last), "left_semi")
-                .select(*SESSION_COLUMNS))
+        return self._current_sessions()
 
 
 def _clean_schema() -> StructType:
