@@ -17,6 +17,7 @@ CASES = [
     (a.browser_share_job, a.BROWSER_SHARE_SQL),
     (a.heavy_client_ips_job, a.HEAVY_CLIENT_IPS_SQL),
     (a.sliding_error_rate_job, a.SLIDING_ERROR_RATE_SQL),
+    (a.bot_traffic_daily_job, a.BOT_TRAFFIC_DAILY_SQL),
 ]
 
 

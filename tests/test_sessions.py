@@ -16,6 +16,7 @@ CASES = [
     (s.referrer_attribution_job, s.REFERRER_ATTRIBUTION_SQL),
     (s.member_event_gaps_job, s.MEMBER_EVENT_GAPS_SQL),
     (s.views_before_purchase_job, s.VIEWS_BEFORE_PURCHASE_SQL),
+    (s.session_exit_pages_job, s.SESSION_EXIT_PAGES_SQL),
 ]
 
 

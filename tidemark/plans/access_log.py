@@ -221,3 +221,33 @@ def response_time_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_error_rate_job(spark: SparkSession, root: str) -> DataFrame:
     return sliding_error_rate(requests(spark, root))
+
+
+def bot_traffic_daily(reqs: DataFrame) -> DataFrame:
+    """Per request date and server: requests and bytes, and the part of
+    them sent by user agents classified as bots."""
+    is_bot = browser_family(F.col("user_agent")) == "bot"
+    b = F.coalesce(F.col("bytes"), F.lit(0))
+    out = (reqs.groupBy(F.to_date("request_time").alias("request_date"), "server")
+           .agg(F.count(F.lit(1)).alias("n_requests"),
+                F.count(F.when(is_bot, 1)).alias("n_bot_requests"),
+                F.sum(b).cast("bigint").alias("n_bytes"),
+                F.coalesce(F.sum(F.when(is_bot, b)), F.lit(0)).cast("bigint")
+                .alias("bot_bytes")))
+    return out.withColumn("bot_share", F.col("n_bot_requests") / F.col("n_requests"))
+
+
+BOT_TRAFFIC_DAILY_SQL = _W + """
+, b AS (SELECT *, user_agent IS NOT NULL AND user_agent <> '-'
+                  AND (lower(user_agent) LIKE '%bot%' OR lower(user_agent) LIKE '%crawler%') AS is_bot
+        FROM parsed)
+SELECT CAST(request_time AS DATE) AS request_date, server, count(*) AS n_requests,
+       count(CASE WHEN is_bot THEN 1 END) AS n_bot_requests,
+       CAST(coalesce(sum(coalesce(bytes, 0)), 0) AS BIGINT) AS n_bytes,
+       CAST(coalesce(sum(CASE WHEN is_bot THEN coalesce(bytes, 0) END), 0) AS BIGINT) AS bot_bytes,
+       count(CASE WHEN is_bot THEN 1 END) / count(*) AS bot_share
+FROM b GROUP BY 1, 2"""
+
+
+def bot_traffic_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return bot_traffic_daily(requests(spark, root))
