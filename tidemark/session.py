@@ -8,13 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for timestamp arithmetic and
-# adaptive execution for partition coalescing and skewed-join splitting.
+# Settings every job relies on: UTC wall clock for timestamp arithmetic,
+# adaptive execution for partition coalescing and skewed-join splitting,
+# and Spark's own removal of checkpoint files no DataFrame refers to.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
