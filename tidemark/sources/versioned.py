@@ -23,9 +23,17 @@ _LOG = "_versions"
 
 
 def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``base``; return its folder."""
+    """Write ``df`` as a new version of the table at ``base``; return its folder.
+
+    A partitioned write is rebalanced on the partition columns first:
+    without it every upstream task writes a file into every partition
+    (tasks x dates files); with it adaptive execution cuts each partition
+    into files of the advisory size, splitting large ones.
+    """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = f"{base.rstrip('/')}/version={version}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     (df.sparkSession.createDataFrame([(version,)], "version STRING")
      .write.mode("append").parquet(f"{base.rstrip('/')}/{_LOG}"))
