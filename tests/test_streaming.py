@@ -175,3 +175,17 @@ def test_late_event_merges_sessions_across_batches(spark, tmp_path):
     rows = job.sessions().collect()
     assert [(r.session_start, r.session_end, r.n_events, r.n_pages) for r in rows] == [
         (t0, t0 + dt.timedelta(minutes=60), 3, 3)]
+
+
+def test_always_on_query_processes_new_files(spark, sf001, tmp_path):
+    files = split_in_order(f"{sf001}/access_log.parquet", str(tmp_path))
+    src = str(tmp_path / "src")
+    staged(files, src, N_FILES)
+    job = AccessStatusStream(spark, src, str(tmp_path / "out"))
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from tidemark.streaming.access_log import STREAM_ACCESS_STATUS_MINUTES_SQL
+    assert_same(job.counts(), STREAM_ACCESS_STATUS_MINUTES_SQL, sf001)

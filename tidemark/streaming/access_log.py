@@ -12,7 +12,8 @@ from tidemark.session import new_run_dir
 from tidemark.sources.access_log import PARSED_REQUESTS_SQL, with_parsed_fields
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
-                                       run_until_caught_up, write_batch)
+                                       run_until_caught_up, start_continuous,
+                                       write_batch)
 
 _DELTA = ("minute_start TIMESTAMP_NTZ, status_class STRING, "
                             "n_requests BIGINT, n_bytes BIGINT, max_response_seconds DOUBLE")
@@ -61,6 +62,12 @@ class AccessStatusStream:
         stream = read_stream(self.spark, self.source, schema_of("access_log"), self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
+    def start(self, interval: str = "1 minute"):
+        """Keep processing new files every ``interval``; returns the
+        running query (stop it with ``.stop()``, restart with ``start``)."""
+        stream = read_stream(self.spark, self.source, schema_of("access_log"), self.max_files)
+        return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
+
     def quarantine(self) -> DataFrame:
         return read_batches(self.spark, self.out, "quarantine", StructType.fromDDL(_QUARANTINE))
 

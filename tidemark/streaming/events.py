@@ -12,7 +12,8 @@ from tidemark.operators.dedup import first_copy
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
-                                       run_until_caught_up, write_batch)
+                                       run_until_caught_up, start_continuous,
+                                       write_batch)
 
 _SEEN = "event_id BIGINT"
 _DELTA = ("user_id BIGINT, type_key STRING, n BIGINT, total_value DOUBLE, "
@@ -51,6 +52,12 @@ class EventDedupStream:
         stream = read_stream(self.spark, self.source, schema_of("events"), self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
+    def start(self, interval: str = "1 minute"):
+        """Keep processing new files every ``interval``; returns the
+        running query (stop it with ``.stop()``, restart with ``start``)."""
+        stream = read_stream(self.spark, self.source, schema_of("events"), self.max_files)
+        return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
+
     def totals(self) -> DataFrame:
         d = read_batches(self.spark, self.out, "deltas", StructType.fromDDL(_DELTA))
         per_type = d.groupBy("user_id", "type_key").agg(

@@ -20,7 +20,8 @@ from tidemark.plans.members import MEMBER_COLUMNS, apply_member_changes, distinc
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
-                                       run_until_caught_up, write_batch)
+                                       run_until_caught_up, start_continuous,
+                                       write_batch)
 
 
 def _member_row_schema() -> StructType:
@@ -67,6 +68,12 @@ class MemberChangeStream:
                              self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
+    def start(self, interval: str = "1 minute"):
+        """Keep processing new files every ``interval``; returns the
+        running query (stop it with ``.stop()``, restart with ``start``)."""
+        stream = read_stream(self.spark, self.source, schema_of("member_updates"), self.max_files)
+        return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
+
     def member_table(self) -> DataFrame:
         rows = read_batches(self.spark, self.out, "rows", _member_row_schema())
         latest = rows.groupBy("member_id").agg(F.max("batch_id").alias("_last"))

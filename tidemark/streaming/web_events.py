@@ -25,7 +25,8 @@ from tidemark.plans.web_events import (CLEAN_COLUMNS, VALID_EVENTS_SQL, _normali
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
-                                       run_until_caught_up, write_batch)
+                                       run_until_caught_up, start_continuous,
+                                       write_batch)
 
 # Redeliveries arrive at most this many days after the first copy; one
 # more day covers batches that straddle midnight.
@@ -233,6 +234,12 @@ class WebEventStream:
         stream = read_stream(self.spark, self.source, schema_of("web_events"), self.max_files)
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
+    def start(self, interval: str = "1 minute"):
+        """Keep processing new files every ``interval``; returns the
+        running query (stop it with ``.stop()``, restart with ``start``)."""
+        stream = read_stream(self.spark, self.source, schema_of("web_events"), self.max_files)
+        return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
+
     # -- reading results --------------------------------------------------
     def clean_table(self) -> DataFrame:
         return (self._committed("clean", "", ["event_date"])
