@@ -23,14 +23,18 @@ from tests.compare import assert_same, normalise
 N_FILES = 4
 
 
-def split_in_order(table_path: str, out_dir: str) -> list[str]:
-    """Cut a landed table into N_FILES files, keeping the row order, with
-    rising modification times (the order a file stream reads them in)."""
+def split_in_order(table_path: str, out_dir: str, sort_by: str | None = None,
+                   n_files: int = N_FILES) -> list[str]:
+    """Cut a landed table into files, keeping the row order (or sorting by
+    ``sort_by``), with rising modification times (the order a file stream
+    reads them in)."""
     os.makedirs(out_dir, exist_ok=True)
     t = pq.read_table(table_path)
-    step = -(-t.num_rows // N_FILES)
+    if sort_by:
+        t = t.sort_by(sort_by)
+    step = -(-t.num_rows // n_files)
     files = []
-    for i in range(N_FILES):
+    for i in range(n_files):
         f = os.path.join(out_dir, f"part-{i:03d}.parquet")
         pq.write_table(t.slice(i * step, step), f)
         os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
@@ -189,3 +193,35 @@ def test_always_on_query_processes_new_files(spark, sf001, tmp_path):
         query.stop()
     from tidemark.streaming.access_log import STREAM_ACCESS_STATUS_MINUTES_SQL
     assert_same(job.counts(), STREAM_ACCESS_STATUS_MINUTES_SQL, sf001)
+
+
+def test_out_of_order_copies_within_one_batch(spark, odd, tmp_path):
+    # The odd table is not in arrival order; within one micro-batch the
+    # earliest-received copy still wins.
+    files = split_in_order(f"{odd}/web_events.parquet", str(tmp_path / "all"), n_files=1)
+    src = str(tmp_path / "src")
+    staged(files, src, 1)
+    job = WebEventStream(spark, src, str(tmp_path / "out"), ("clean",))
+    job.run()
+    assert_same(job.clean_table(), w.INGEST_WEB_EVENTS_SQL, odd)
+
+
+def test_stream_outputs_on_odd_rows(spark, odd, tmp_path):
+    # Files arrive in receive order, as the event feed lands.
+    files = split_in_order(f"{odd}/web_events.parquet", str(tmp_path / "all"),
+                           sort_by="received_time")
+    src = str(tmp_path / "src")
+    outputs = ("clean", "hourly", "member_totals", "sessions")
+    staged(files, src, 3)
+    WebEventStream(spark, src, str(tmp_path / "out"), outputs, 1).run()
+    staged(files, src, N_FILES)
+    job = WebEventStream(spark, src, str(tmp_path / "out"), outputs, 1)
+    job.run()
+    job.finish_hours()
+    from tidemark.streaming.web_events import (STREAM_HOURLY_EVENT_COUNTS_SQL,
+                                               STREAM_MEMBER_TOTALS_SQL,
+                                               STREAM_VISITOR_SESSIONS_SQL)
+    assert_same(job.clean_table(), w.INGEST_WEB_EVENTS_SQL, odd)
+    assert_same(job.hourly_counts(), STREAM_HOURLY_EVENT_COUNTS_SQL, odd)
+    assert_same(job.member_totals(), STREAM_MEMBER_TOTALS_SQL, odd)
+    assert_same(job.sessions(), STREAM_VISITOR_SESSIONS_SQL, odd)
