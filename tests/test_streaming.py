@@ -18,7 +18,11 @@ from tidemark.streaming.events import EventDedupStream
 from tidemark.streaming.members import MemberChangeStream
 from tidemark.streaming.web_events import (HOURLY_EVENT_COUNTS_STREAM_SQL_TAIL,
                                            MEMBER_TOTALS_SQL_TAIL, WebEventStream)
-from tests.compare import assert_same, normalise
+from tests.compare import assert_same, duckdb_rows, normalise
+
+
+def duckdb_count(sql: str, root: str) -> int:
+    return duckdb_rows(sql, root)[1][0][0]
 
 N_FILES = 4
 
@@ -98,6 +102,9 @@ def test_stream_access_status_minutes(spark, sf001, tmp_path):
     staged(files, src, N_FILES)
     job = AccessStatusStream(spark, src, str(tmp_path / "out"), 1)
     job.run()
+    n_lines = pq.read_table(f"{sf001}/access_log.parquet").num_rows
+    n_parsed = duckdb_count("WITH " + PARSED_REQUESTS_SQL + " SELECT count(*) FROM parsed", sf001)
+    assert job.quarantine().count() == n_lines - n_parsed
     assert_same(job.counts(), "WITH " + PARSED_REQUESTS_SQL + """
         SELECT date_trunc('minute', request_time) AS minute_start,
                CASE WHEN status // 100 IN (2, 3, 4, 5) THEN CAST(status // 100 AS VARCHAR) || 'xx'
@@ -186,11 +193,13 @@ def test_always_on_query_processes_new_files(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     staged(files, src, N_FILES)
     job = AccessStatusStream(spark, src, str(tmp_path / "out"))
-    query = job.start("1 second")
+    queries = job.start("1 second")
     try:
-        query.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
     finally:
-        query.stop()
+        for q in queries:
+            q.stop()
     from tidemark.streaming.access_log import STREAM_ACCESS_STATUS_MINUTES_SQL
     assert_same(job.counts(), STREAM_ACCESS_STATUS_MINUTES_SQL, sf001)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,6 @@ from tidemark.session import new_run_dir
 from tidemark.sources.access_log import PARSED_REQUESTS_SQL, with_parsed_fields
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
-                                       run_until_caught_up, start_continuous,
                                        write_batch)
 
 _DELTA = ("minute_start TIMESTAMP_NTZ, status_class STRING, "
@@ -28,10 +27,18 @@ def status_class(status):
 
 
 class AccessStatusStream:
-    """Per-minute request counts by status class.  Each micro-batch adds
-    partial counts (late lines simply add to their minute); line numbers
-    are unique in the log, and replayed batches replace their own output,
-    so every line counts once.  Lines that do not parse are quarantined."""
+    """Per-minute request counts by status class, kept as streaming state.
+
+    Two queries read the same lines.  The counting query parses them and
+    runs a native streaming aggregation per (minute, status class) in
+    update mode: the running counts live in the checkpoint's state store,
+    a late line simply updates its minute, and each micro-batch appends
+    the rows it changed (as a committed attempt).  The table is the latest
+    row per key.  The quarantine query appends lines that do not parse to
+    a Parquet file sink, which is exactly-once through its own log.  Line
+    numbers are unique in the log, and the source's offsets in the
+    checkpoints make sure every line is read once.
+    """
 
     def __init__(self, spark: SparkSession, source: str, out_dir: str,
                  max_files_per_trigger: int | None = None):
@@ -39,44 +46,60 @@ class AccessStatusStream:
         self.source = source
         self.max_files = max_files_per_trigger
         self.out = out_dir
-        self.paths = {n: os.path.join(out_dir, n) for n in ("deltas", "quarantine",
-                                                            "_checkpoint")}
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        lines = batch.dropDuplicates(["line_no"])
-        parsed = with_parsed_fields(lines)
-        ok = parsed.filter(F.col("_ok"))
-        deltas = ok.groupBy(F.date_trunc("minute", "request_time").cast("timestamp_ntz")
-                            .alias("minute_start"), status_class(F.col("status"))
-                            .alias("status_class")).agg(
+        self.paths = {n: os.path.join(out_dir, n) for n in (
+            "updates", "quarantine", "_checkpoint", "_checkpoint_quarantine")}
+
+    def _parsed(self) -> DataFrame:
+        lines = read_stream(self.spark, self.source, schema_of("access_log"), self.max_files)
+        return with_parsed_fields(lines)
+
+    def _counting(self) -> DataFrame:
+        ok = self._parsed().filter(F.col("_ok"))
+        return ok.groupBy(F.date_trunc("minute", "request_time").cast("timestamp_ntz")
+                          .alias("minute_start"),
+                          status_class(F.col("status")).alias("status_class")).agg(
             F.count(F.lit(1)).alias("n_requests"),
             F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
             F.max("response_seconds").alias("max_response_seconds"))
-        write_batch(deltas, self.paths["deltas"], batch_id, attempt)
-        write_batch(parsed.filter(~F.col("_ok")).select("line_no", "server", "line"),
-                    self.paths["quarantine"], batch_id, attempt)
+
+    def _handle(self, updated: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
+        write_batch(updated, self.paths["updates"], batch_id, attempt)
         commit_batch(self.spark, self.out, batch_id, attempt)
 
+    def _queries(self, trigger: dict):
+        counts = (self._counting().writeStream.outputMode("update")
+                  .foreachBatch(self._handle)
+                  .option("checkpointLocation", self.paths["_checkpoint"])
+                  .trigger(**trigger).start())
+        quarantine = (self._parsed().filter(~F.col("_ok")).select("line_no", "server", "line")
+                      .writeStream.format("parquet").outputMode("append")
+                      .option("path", self.paths["quarantine"])
+                      .option("checkpointLocation", self.paths["_checkpoint_quarantine"])
+                      .trigger(**trigger).start())
+        return counts, quarantine
+
     def run(self) -> None:
-        stream = read_stream(self.spark, self.source, schema_of("access_log"), self.max_files)
-        run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
+        """Process all lines available now in both queries, then stop."""
+        for q in self._queries({"availableNow": True}):
+            q.awaitTermination()
 
     def start(self, interval: str = "1 minute"):
-        """Keep processing new files every ``interval``; returns the
-        running query (stop it with ``.stop()``, restart with ``start``)."""
-        stream = read_stream(self.spark, self.source, schema_of("access_log"), self.max_files)
-        return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
+        """Keep both queries running; returns them (stop each with
+        ``.stop()``; starting again resumes from the checkpoints)."""
+        return self._queries({"processingTime": interval})
 
     def quarantine(self) -> DataFrame:
-        return read_batches(self.spark, self.out, "quarantine", StructType.fromDDL(_QUARANTINE))
+        return self.spark.read.schema(StructType.fromDDL(_QUARANTINE)).parquet(
+            self.paths["quarantine"])
 
     def counts(self) -> DataFrame:
-        d = read_batches(self.spark, self.out, "deltas", StructType.fromDDL(_DELTA))
-        return d.groupBy("minute_start", "status_class").agg(
-            F.sum("n_requests").cast("bigint").alias("n_requests"),
-            F.sum("n_bytes").cast("bigint").alias("n_bytes"),
-            F.max("max_response_seconds").alias("max_response_seconds"))
+        d = read_batches(self.spark, self.out, "updates", StructType.fromDDL(_DELTA))
+        last = Window.partitionBy("minute_start", "status_class").orderBy(
+            F.col("batch_id").desc())
+        return (d.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1)
+                .select("minute_start", "status_class", "n_requests", "n_bytes",
+                        "max_response_seconds"))
 
 
 def stream_access_status_minutes_job(spark: SparkSession, root: str) -> DataFrame:
