@@ -15,6 +15,7 @@ CASES = [
     (m.member_history_versions_job, m.MEMBER_HISTORY_VERSIONS_SQL),
     (m.duplicate_member_emails_job, m.DUPLICATE_MEMBER_EMAILS_SQL),
     (m.purchase_member_tier_job, m.PURCHASE_MEMBER_TIER_SQL),
+    (m.member_tier_changes_monthly_job, m.MEMBER_TIER_CHANGES_MONTHLY_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (s.member_event_gaps_job, s.MEMBER_EVENT_GAPS_SQL),
     (s.views_before_purchase_job, s.VIEWS_BEFORE_PURCHASE_SQL),
     (s.session_exit_pages_job, s.SESSION_EXIT_PAGES_SQL),
+    (s.cart_abandonment_daily_job, s.CART_ABANDONMENT_DAILY_SQL),
 ]
 
 

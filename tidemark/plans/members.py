@@ -298,3 +298,53 @@ def duplicate_member_emails_job(spark: SparkSession, root: str) -> DataFrame:
 def purchase_member_tier_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return purchase_member_tier(t.web_events, t.members, t.member_updates)
+
+
+# Tier order used to call a change an upgrade or a downgrade.
+TIER_RANK = {"free": 0, "plus": 1, "pro": 2}
+
+
+def member_tier_changes_monthly(members: DataFrame, member_updates: DataFrame) -> DataFrame:
+    """Tier changes between consecutive states of a member, per month of
+    the change: from_tier, to_tier, direction (upgrade, downgrade, or
+    other when a tier is unknown) and the number of changes.  A member
+    deleted and inserted again starts afresh (no change is counted)."""
+    states = applied_states(members, member_updates).filter(F.col("op") != "delete")
+    prev = previous_row(states, ["member_id"], _change_order(), ["tier", "op"], prefix="_prev_")
+    rank = F.create_map(*[x for k, v in TIER_RANK.items() for x in (F.lit(k), F.lit(v))])
+    changed = prev.filter((F.col("op") == "update") & F.col("_prev_tier").isNotNull()
+                          & ~F.col("tier").eqNullSafe(F.col("_prev_tier")))
+    return (changed.groupBy(F.to_date(F.date_trunc("month", "change_time")).alias("month_start"),
+                            F.col("_prev_tier").alias("from_tier"), F.col("tier").alias("to_tier"))
+            .agg(F.count(F.lit(1)).alias("n_changes"))
+            .withColumn("direction", direction_of("from_tier", "to_tier", rank))
+            .select("month_start", "from_tier", "to_tier", "direction", "n_changes"))
+
+
+def direction_of(from_col: str, to_col: str, rank):
+    """'upgrade' or 'downgrade' by tier rank, 'other' for an unknown tier."""
+    a, b = rank[F.col(from_col)], rank[F.col(to_col)]
+    return F.when(a.isNull() | b.isNull(), "other").when(b > a, "upgrade").otherwise("downgrade")
+
+
+MEMBER_TIER_CHANGES_MONTHLY_SQL = "WITH " + MEMBER_STATES_SQL + """
+, seqd AS (
+  SELECT *, lag(tier) OVER w AS prev_tier, lag(op) OVER w AS prev_op
+  FROM states WHERE op <> 'delete'
+  WINDOW w AS (PARTITION BY member_id ORDER BY rk, seq, change_time NULLS FIRST, change_id NULLS FIRST)),
+c AS (
+  SELECT CAST(date_trunc('month', change_time) AS DATE) AS month_start, prev_tier AS from_tier,
+         tier AS to_tier
+  FROM seqd WHERE op = 'update' AND prev_tier IS NOT NULL AND tier IS DISTINCT FROM prev_tier),
+r AS (SELECT * FROM (VALUES ('free', 0), ('plus', 1), ('pro', 2)) t(tier, rnk))
+SELECT month_start, from_tier, to_tier,
+       CASE WHEN fr.rnk IS NULL OR tr.rnk IS NULL THEN 'other'
+            WHEN tr.rnk > fr.rnk THEN 'upgrade' ELSE 'downgrade' END AS direction,
+       count(*) AS n_changes
+FROM c LEFT JOIN r fr ON fr.tier = c.from_tier LEFT JOIN r tr ON tr.tier = c.to_tier
+GROUP BY 1, 2, 3, 4"""
+
+
+def member_tier_changes_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return member_tier_changes_monthly(t.members, t.member_updates)
