@@ -627,12 +627,13 @@ def table_format_roundtrip(spark: SparkSession, orders: DataFrame, out_dir: str)
                   .unionByName(original.withColumn("_b", F.lit(0)).withColumn("_o", F.lit(1))))
         per_row = tagged.groupBy(*schema.fieldNames()).agg(F.sum("_b").alias("b"),
                                                            F.sum("_o").alias("o"))
+        folders = partition_folders(back, "o_orderstatus").scalar()
         results.append(per_row.agg(
             F.lit(fmt).alias("format"),
             F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.coalesce(F.sum(F.abs(F.col("b") - F.col("o"))), F.lit(0)).cast("bigint")
             .alias("n_mismatched"),
-            F.lit(partition_folders(back, "o_orderstatus")).cast("int").alias("n_partitions")))
+            folders.alias("n_partitions")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -11,6 +11,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "orc", "csv", "json")
@@ -42,10 +43,12 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
             .select(*schema.fieldNames()))
 
 
-def partition_folders(df: DataFrame, column: str) -> int:
-    """Number of distinct ``column=value`` folders among a read's files."""
-    pattern = re.compile(re.escape(column) + r"=([^/]*)/")
-    return len({m.group(1) for f in df.inputFiles() for m in [pattern.search(f)] if m})
+def partition_folders(df: DataFrame, column: str):
+    """Column counting the distinct ``column=value`` folders a read's rows
+    come from (computed by Spark from each row's file path)."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), re.escape(column) + r"=([^/]*)/", 1)
+    return df.select(folder.alias("_folder")).agg(
+        F.count_distinct("_folder").cast("int").alias("n_partitions"))
 
 
 def format_paths(out_dir: str) -> dict[str, str]:
