@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.plans import shop_events as s
 from tidemark.plans import web_events as w

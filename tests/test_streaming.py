@@ -7,7 +7,6 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.plans import members as m
 from tidemark.plans import sessions as s
