@@ -25,6 +25,7 @@ CASES = [
     (s.funnel_daily_job, s.FUNNEL_DAILY_SQL),
     (s.weekly_retention_cohorts_job, s.WEEKLY_RETENTION_COHORTS_SQL),
     (s.event_quality_report_job, s.EVENT_QUALITY_REPORT_SQL),
+    (s.product_conversion_rates_job, s.PRODUCT_CONVERSION_RATES_SQL),
 ]
 
 

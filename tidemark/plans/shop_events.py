@@ -601,3 +601,47 @@ t AS (SELECT event_id, anon_id, unnest(regexp_split_to_array(lower(q), '\s+')) A
 SELECT term, count(*) AS n_occurrences, count(DISTINCT event_id) AS n_searches,
        count(DISTINCT anon_id) AS n_visitors
 FROM t WHERE term <> '' GROUP BY 1"""
+
+
+def product_conversion_rates(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product: visitors who viewed it, and how many of those
+    same visitors also added it to the cart or bought it (any time in the
+    period), with the two rates."""
+    et = F.col("event_type")
+    per_visitor = (valid_events(raw)
+                   .filter(et.isin("view", "add_to_cart", "purchase")
+                           & F.col("product_id").isNotNull())
+                   .groupBy("product_id", "anon_id")
+                   .agg(F.max(et == "view").alias("_v"), F.max(et == "add_to_cart").alias("_c"),
+                        F.max(et == "purchase").alias("_p")))
+    viewers = per_visitor.filter(F.col("_v"))
+    out = viewers.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_viewers"),
+        F.count(F.when(F.col("_c"), 1)).alias("n_viewers_carted"),
+        F.count(F.when(F.col("_p"), 1)).alias("n_viewers_bought"))
+    cat = _catalogue(products)
+    return (out.join(cat, out.product_id == cat._pid)
+            .select("product_id", F.col("_cat").alias("category"), "n_viewers",
+                    "n_viewers_carted", "n_viewers_bought",
+                    (F.col("n_viewers_carted") / F.col("n_viewers")).alias("cart_rate"),
+                    (F.col("n_viewers_bought") / F.col("n_viewers")).alias("purchase_rate")))
+
+
+PRODUCT_CONVERSION_RATES_SQL = _W + f"""
+, f AS (
+  SELECT product_id, anon_id, bool_or(event_type = 'view') AS v,
+         bool_or(event_type = 'add_to_cart') AS c, bool_or(event_type = 'purchase') AS b
+  FROM valid WHERE event_type IN ('view', 'add_to_cart', 'purchase') AND product_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT p.product_id, {_CATEGORY_SQL} AS category, count(*) AS n_viewers,
+       count(CASE WHEN c THEN 1 END) AS n_viewers_carted,
+       count(CASE WHEN b THEN 1 END) AS n_viewers_bought,
+       count(CASE WHEN c THEN 1 END) / count(*) AS cart_rate,
+       count(CASE WHEN b THEN 1 END) / count(*) AS purchase_rate
+FROM f JOIN products p ON f.product_id = p.product_id
+WHERE v GROUP BY 1, 2"""
+
+
+def product_conversion_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return product_conversion_rates(t.web_events, t.products)
