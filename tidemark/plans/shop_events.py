@@ -459,10 +459,13 @@ def event_quality_report(raw: DataFrame, products: DataFrame, members: DataFrame
     """Counts of each defect of the raw event table; all checks always
     appear.  Each count is one aggregate, and the per-check rows are a
     union of single-row results (no cross joins)."""
-    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.sum("_c").alias("rows"), (F.sum("_c") - F.count(F.lit(1))).alias("exact_repeats"))
-    redelivered = (raw.groupBy("event_id")
-                   .agg(F.countDistinct("received_time").alias("_r"))
+    # Rows equal in (event_id, received_time) are copies of one delivery,
+    # so distinct rows are distinct (event_id, received_time) pairs: one
+    # narrow aggregation gives rows, exact repeats and redeliveries.
+    deliveries = raw.groupBy("event_id", "received_time").agg(F.count(F.lit(1)).alias("_c"))
+    rows = deliveries.agg(F.sum("_c").alias("rows"),
+                          (F.sum("_c") - F.count(F.lit(1))).alias("exact_repeats"))
+    redelivered = (deliveries.groupBy("event_id").agg(F.count(F.lit(1)).alias("_r"))
                    .agg(F.count(F.when(F.col("_r") >= 2, 1)).alias("redelivered_events")))
     kept = kept_copies(raw)
     et, rt = F.col("event_time"), F.col("received_time")
