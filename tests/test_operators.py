@@ -102,3 +102,35 @@ def test_top_k_and_per_group(rows):
     assert {(r.k, r.id) for r in per} == {
         (r.k, r.id) for r in rows.withColumn("r", F.row_number().over(
             Window.partitionBy("k").orderBy(F.col("id").desc()))).filter("r <= 2").collect()}
+
+
+def test_hot_key_is_spread_over_partitions(spark):
+    # One key with all rows over two days: a plain per-key window would put
+    # every row in one partition; the bucketed step spreads them by hour.
+    base = dt.datetime(2026, 3, 1)
+    rows = [(i, "hot", base + dt.timedelta(minutes=7 * i), 1) for i in range(400)]
+    df = spark.createDataFrame(rows, "id BIGINT, k STRING, t TIMESTAMP_NTZ, v BIGINT")
+    # Tiny test data would otherwise be coalesced or broadcast whole.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = running_totals(with_time_bucket(df, "t", "hour"), ["k"],
+                             [F.col("t"), F.col("id")], {"n": F.lit(1)})
+        parts = len(out.groupBy(F.spark_partition_id().alias("p")).agg(F.sum("n")).collect())
+        plain = df.withColumn("n", F.count(F.lit(1)).over(
+            Window.partitionBy("k").orderBy("t", "id")))
+        plain_parts = len(plain.groupBy(F.spark_partition_id().alias("p")).agg(F.sum("n"))
+                          .collect())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert plain_parts == 1
+    assert parts > 4
+    assert sorted(r.n for r in out.collect()) == list(range(1, 401))
