@@ -214,6 +214,22 @@ def test_out_of_order_copies_within_one_batch(spark, odd, tmp_path):
     assert_same(job.clean_table(), w.INGEST_WEB_EVENTS_SQL, odd)
 
 
+def test_stream_ingest_any_file_order(spark, odd, tmp_path):
+    # The odd table is shuffled: earlier-received copies land in later files.
+    files = split_in_order(f"{odd}/web_events.parquet", str(tmp_path / "all"))
+    src = str(tmp_path / "src")
+    staged(files, src, 2)
+    WebEventStream(spark, src, str(tmp_path / "out"), ("clean",), 1).run()
+    staged(files, src, N_FILES)
+    job = WebEventStream(spark, src, str(tmp_path / "out"), ("clean",), 1)
+    job.run()
+    assert_same(job.clean_table(), w.INGEST_WEB_EVENTS_SQL, odd)
+    quarantine = job.quarantine_table().select("event_id")
+    assert quarantine.count() == spark.read.parquet(f"{odd}/web_events.parquet") \
+        .select("event_id").distinct().count() - job.clean_table().count()
+    assert quarantine.distinct().count() == quarantine.count()
+
+
 def test_stream_outputs_on_odd_rows(spark, odd, tmp_path):
     # Files arrive in receive order, as the event feed lands.
     files = split_in_order(f"{odd}/web_events.parquet", str(tmp_path / "all"),

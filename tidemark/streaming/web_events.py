@@ -31,24 +31,33 @@ from tidemark.streaming.common import (commit_batch, new_attempt, read_batches,
 # Redeliveries arrive at most this many days after the first copy; one
 # more day covers batches that straddle midnight.
 REDELIVERY_DAYS = 2
-_SEEN_DDL = "event_id BIGINT, received_date DATE"
+_SEEN_DDL = "event_id BIGINT, received_time TIMESTAMP_NTZ, received_date DATE"
+_SUPERSEDED_DDL = "event_id BIGINT, superseded_batch BIGINT"
 # Live hourly counts ignore events received more than this late.
 HOURLY_MAX_LATE_HOURS = 2
 
 
 def _first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
                   out_dir: str) -> DataFrame:
-    """Events of this batch not handled before: earliest copy per id."""
+    """Events of this batch whose earliest copy is earlier than any copy
+    handled before.  ``_replaces`` names the earlier batch whose kept copy
+    this one supersedes (a copy received earlier can land in a later file
+    when files do not arrive in receive order); NULL for new events."""
     first = first_copy(batch, ["event_id"], ["received_time"])
     lo = batch.agg(F.min("received_time")).first()[0]
     if lo is None:
-        return first.limit(0)
+        return first.withColumn("_replaces", F.lit(None).cast("bigint")).limit(0)
     horizon = F.date_sub(F.lit(lo.date()), REDELIVERY_DAYS + 1)
     seen = (read_batches(spark, out_dir, "seen", StructType.fromDDL(_SEEN_DDL),
                          ["received_date"])
-            .filter((F.col("batch_id") < batch_id) & (F.col("received_date") >= horizon))
-            .select("event_id"))
-    return first.join(seen, "event_id", "left_anti")
+            .filter((F.col("batch_id") < batch_id) & (F.col("received_date") >= horizon)))
+    best = seen.groupBy(F.col("event_id").alias("_sid")).agg(
+        F.min_by(F.struct(F.col("received_time").alias("t"), F.col("batch_id").alias("b")),
+                 F.col("received_time")).alias("_seen"))
+    joined = first.join(best, first.event_id == best._sid, "left")
+    earlier = F.col("_seen").isNull() | (F.col("received_time") < F.col("_seen.t"))
+    return (joined.filter(earlier)
+            .withColumn("_replaces", F.col("_seen.b")).drop("_sid", "_seen"))
 
 
 class WebEventStream:
@@ -68,7 +77,7 @@ class WebEventStream:
         self.outputs = outputs
         self.max_files = max_files_per_trigger
         self.paths = {name: os.path.join(out_dir, name) for name in
-                      ("seen", "clean", "quarantine", "hourly_rows", "hourly",
+                      ("seen", "clean", "quarantine", "superseded", "hourly_rows", "hourly",
                        "member_deltas", "sessions", "retired", "_checkpoint")}
 
     # -- micro-batch step -------------------------------------------------
@@ -80,21 +89,27 @@ class WebEventStream:
             reason = reject_reason(F.col("event_time"), F.col("received_time"),
                                    F.col("event_type"))
             tagged = new.withColumn("reason", reason)
-            valid = _normalised(tagged.filter(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
+            kept_valid = _normalised(tagged.filter(F.col("reason").isNull()))
             if "clean" in self.outputs or "sessions" in self.outputs:
-                self._write(valid, "clean", batch_id, attempt, ["event_date"])
+                self._write(kept_valid.select(*CLEAN_COLUMNS), "clean", batch_id, attempt,
+                            ["event_date"])
             if "clean" in self.outputs:
                 self._write(tagged.filter(F.col("reason").isNotNull())
                             .select("event_id", "reason", "event_time", "received_time",
                                     "event_type"), "quarantine", batch_id, attempt)
+                self._write(new.filter(F.col("_replaces").isNotNull())
+                            .select("event_id", F.col("_replaces").alias("superseded_batch")),
+                            "superseded", batch_id, attempt)
+            # Live reports count an event once, with the copy first handled.
+            valid = kept_valid.filter(F.col("_replaces").isNull()).select(*CLEAN_COLUMNS)
             if "hourly" in self.outputs:
                 self._hourly(valid, batch, batch_id, attempt)
             if "member_totals" in self.outputs:
                 self._member_deltas(valid, batch_id, attempt)
             if "sessions" in self.outputs:
                 self._sessions(valid, batch_id, attempt)
-            self._write(new.select("event_id", F.to_date("received_time")
-                                   .alias("received_date")),
+            self._write(new.select("event_id", "received_time",
+                                   F.to_date("received_time").alias("received_date")),
                         "seen", batch_id, attempt, ["received_date"])
             commit_batch(spark, self.out, batch_id, attempt)
         finally:
@@ -193,9 +208,7 @@ class WebEventStream:
                                 F.col("session_end").alias("_hi"))
                  .unionByName(new_span)
                  .groupBy("anon_id").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
-        stored = (self._committed("clean", "", ["event_date"])
-                  .filter(F.col("batch_id") < batch_id)
-                  .withColumn("event_date", F.col("event_date").cast("date"))
+        stored = (self._clean_rows().filter(F.col("batch_id") < batch_id)
                   .select(*CLEAN_COLUMNS[:-1], "event_date"))
         in_span = (stored.join(spans.select(F.col("anon_id").alias("_s_anon"),
                                             F.to_date("_lo").alias("_dlo"),
@@ -241,10 +254,29 @@ class WebEventStream:
         return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
 
     # -- reading results --------------------------------------------------
+    def _clean_rows(self) -> DataFrame:
+        """Committed clean rows (with batch_id) not superseded by a copy
+        received earlier."""
+        rows = (self._committed("clean", "", ["event_date"])
+                .withColumn("event_date", F.col("event_date").cast("date")))
+        gone = self._committed("superseded", _SUPERSEDED_DDL).select(
+            F.col("event_id").alias("_gid"), F.col("superseded_batch").alias("_gb"))
+        return rows.join(gone, (rows.event_id == gone._gid) & (rows.batch_id == gone._gb),
+                         "left_anti")
+
     def clean_table(self) -> DataFrame:
-        return (self._committed("clean", "", ["event_date"])
-                .withColumn("event_date", F.col("event_date").cast("date"))
-                .select(*CLEAN_COLUMNS))
+        """The clean table: kept copies not superseded by an earlier copy."""
+        return self._clean_rows().select(*CLEAN_COLUMNS)
+
+    def quarantine_table(self) -> DataFrame:
+        """Rejected kept copies not superseded by an earlier copy."""
+        rows = self._committed("quarantine", "event_id BIGINT, reason STRING, "
+                               "event_time TIMESTAMP_NTZ, received_time TIMESTAMP_NTZ, "
+                               "event_type STRING")
+        gone = self._committed("superseded", _SUPERSEDED_DDL).select(
+            F.col("event_id").alias("_gid"), F.col("superseded_batch").alias("_gb"))
+        return rows.join(gone, (rows.event_id == gone._gid) & (rows.batch_id == gone._gb),
+                         "left_anti").drop("batch_id")
 
     def hourly_counts(self) -> DataFrame:
         return self._committed("hourly", _HOURLY_DDL).drop("batch_id")
