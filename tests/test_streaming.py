@@ -87,6 +87,15 @@ def test_stream_member_totals(web_stream, sf001):
                 "WITH " + w.VALID_EVENTS_SQL + MEMBER_TOTALS_SQL_TAIL, sf001)
 
 
+def test_closed_sessions_are_final(web_stream):
+    closed = web_stream.closed_sessions()
+    latest = web_stream.clean_table().agg({"received_time": "max"}).first()[0]
+    rows = closed.collect()
+    assert rows, "the month has sessions older than a week"
+    assert all(r.session_end < latest for r in rows)
+    assert closed.count() < web_stream.sessions().count()
+
+
 def test_stream_sessions_equal_batch_sessions(web_stream, spark, sf001):
     got = normalise([tuple(r) for r in web_stream.sessions().collect()])
     batch = s.visitor_sessions_job(spark, sf001).drop("first_referrer")

@@ -13,15 +13,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.money import cents
 from tidemark.operators.dedup import first_copy
 from tidemark.plans import sessions as batch_sessions
-from tidemark.plans.web_events import (CLEAN_COLUMNS, VALID_EVENTS_SQL, _normalised,
-                                       reject_reason)
+from tidemark.plans.web_events import (CLEAN_COLUMNS, MAX_EARLY_DAYS, VALID_EVENTS_SQL,
+                                       _normalised, reject_reason)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
@@ -78,7 +78,8 @@ class WebEventStream:
         self.max_files = max_files_per_trigger
         self.paths = {name: os.path.join(out_dir, name) for name in
                       ("seen", "clean", "quarantine", "superseded", "hourly_rows", "hourly",
-                       "member_deltas", "sessions", "retired", "_checkpoint")}
+                       "member_deltas", "member_totals", "sessions", "retired",
+                       "_checkpoint")}
 
     # -- micro-batch step -------------------------------------------------
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -185,6 +186,25 @@ class WebEventStream:
                        F.min("event_time").alias("first_event_time"),
                        F.max("event_time").alias("last_event_time")))
         self._write(deltas, "member_deltas", batch_id, attempt)
+        # Updated totals of the members this batch touched: their latest
+        # totals so far merged with this batch's partial totals.
+        before = (self._latest_totals(batch_id)
+                  .join(deltas.select("member_id"), "member_id", "left_semi"))
+        merged = (before.unionByName(deltas).groupBy("member_id").agg(
+            F.sum("n_events").cast("bigint").alias("n_events"),
+            F.sum("n_purchases").cast("bigint").alias("n_purchases"),
+            F.sum("net_cents").cast("bigint").alias("net_cents"),
+            F.min("first_event_time").alias("first_event_time"),
+            F.max("last_event_time").alias("last_event_time")))
+        self._write(merged, "member_totals", batch_id, attempt)
+
+    def _latest_totals(self, before_batch: int | None = None) -> DataFrame:
+        t = self._committed("member_totals", _DELTA_DDL)
+        if before_batch is not None:
+            t = t.filter(F.col("batch_id") < before_batch)
+        last = Window.partitionBy("member_id").orderBy(F.col("batch_id").desc())
+        return (t.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1)
+                .drop("_r", "batch_id"))
 
     # -- sessions ---------------------------------------------------------
     def _sessions(self, valid: DataFrame, batch_id: int, attempt: str) -> None:
@@ -282,17 +302,29 @@ class WebEventStream:
         return self._committed("hourly", _HOURLY_DDL).drop("batch_id")
 
     def member_totals(self) -> DataFrame:
-        d = self._committed("member_deltas", _DELTA_DDL)
-        return d.groupBy("member_id").agg(
-            F.sum("n_events").cast("bigint").alias("n_events"),
-            F.sum("n_purchases").cast("bigint").alias("n_purchases"),
-            F.coalesce(F.sum("net_cents"), F.lit(0)).cast("bigint").alias("net_cents"),
-            F.min("first_event_time").alias("first_event_time"),
-            F.max("last_event_time").alias("last_event_time"))
+        """Current totals per member: the latest updated row of each."""
+        t = self._latest_totals()
+        return t.select("member_id", "n_events", "n_purchases",
+                        F.coalesce("net_cents", F.lit(0)).cast("bigint").alias("net_cents"),
+                        "first_event_time", "last_event_time")
 
     def sessions(self) -> DataFrame:
+        """All current sessions, open ones included."""
         return self._current_sessions()
 
+    def closed_sessions(self) -> DataFrame:
+        """Sessions no valid event can still extend: an event is valid up
+        to 7 days after its time, so a session is closed once the stream
+        has received events past its end plus the gap plus those 7 days."""
+        seen = self._committed("seen", _SEEN_DDL, ["received_date"])
+        upto = seen.agg(F.max("received_time")).first()[0]
+        sessions = self._current_sessions()
+        if upto is None:
+            return sessions.limit(0)
+        reach = F.expr(f"INTERVAL {batch_sessions.SESSION_GAP_MINUTES} MINUTES") + F.expr(
+            f"INTERVAL {MAX_EARLY_DAYS} DAYS")
+        return sessions.filter(F.col("session_end") + reach < F.lit(upto))
+
 
 def _clean_schema() -> StructType:
     return schema_of("web_events").add("event_date", "date")
