@@ -26,6 +26,7 @@ CASES = [
     (s.weekly_retention_cohorts_job, s.WEEKLY_RETENTION_COHORTS_SQL),
     (s.event_quality_report_job, s.EVENT_QUALITY_REPORT_SQL),
     (s.product_conversion_rates_job, s.PRODUCT_CONVERSION_RATES_SQL),
+    (s.refund_lag_by_category_job, s.REFUND_LAG_BY_CATEGORY_SQL),
 ]
 
 

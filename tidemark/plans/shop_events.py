@@ -18,6 +18,8 @@ from tidemark.functions import json as J
 from tidemark.functions.money import cents
 from tidemark.functions.text import (category_key, form_decode, lower_trim,
                                      query_param, upper_trim, whitespace_tokens)
+from tidemark.functions.timefns import micros_between
+from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.web_events import (KNOWN_EVENT_TYPES, MAX_EARLY_DAYS,
                                        MAX_LATE_DAYS, VALID_EVENTS_SQL,
@@ -648,3 +650,56 @@ WHERE v GROUP BY 1, 2"""
 def product_conversion_rates_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return product_conversion_rates(t.web_events, t.products)
+
+
+def refund_lag_by_category(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """Days from a purchase to its refund (same order_ref; the earliest
+    valid purchase and earliest valid refund of the order), per product
+    category of that earliest purchase (ties: smallest category): number of refunded orders and the exact
+    median and 90th percentile of the lag (linear interpolation)."""
+    valid = valid_events(raw).filter(F.col("order_ref").isNotNull())
+    t = F.col("event_time")
+    buys = (_with_category(valid.filter(F.col("event_type") == "purchase"), products)
+            .groupBy("order_ref").agg(F.min_by("category", F.struct(t, F.col("category")))
+                                      .alias("category"),
+                                      F.min(t).alias("_bought")))
+    refunds = (valid.filter(F.col("event_type") == "refund")
+               .groupBy(F.col("order_ref").alias("_ref")).agg(F.min(t).alias("_refunded")))
+    lags = (buys.join(refunds, buys.order_ref == refunds._ref)
+            .select("category", (micros_between(F.col("_bought"), F.col("_refunded"))
+                                 .cast("double") / F.lit(86_400_000_000.0)).alias("lag_days")))
+    counts = lags.groupBy("category").agg(F.count(F.lit(1)).alias("n_refunded"))
+    q = exact_quantiles(lags, ["category"], "lag_days", {"p50_days": 0.5, "p90_days": 0.9})
+    return counts.join(q, "category").select("category", "n_refunded", "p50_days", "p90_days")
+
+
+REFUND_LAG_BY_CATEGORY_SQL = _W + f"""
+, b AS (
+  SELECT order_ref, arg_min({_CATEGORY_SQL}, (event_time, {_CATEGORY_SQL})) AS category,
+         min(event_time) AS bought
+  FROM valid v LEFT JOIN products p ON v.product_id = p.product_id
+  WHERE event_type = 'purchase' AND order_ref IS NOT NULL GROUP BY 1),
+r AS (SELECT order_ref, min(event_time) AS refunded FROM valid
+      WHERE event_type = 'refund' AND order_ref IS NOT NULL GROUP BY 1),
+l AS (SELECT category, (epoch_us(refunded) - epoch_us(bought)) / 86400000000.0 AS x
+      FROM b JOIN r USING (order_ref)),
+v2 AS (SELECT category, x, row_number() OVER (PARTITION BY category ORDER BY x) - 1 AS i,
+              count(*) OVER (PARTITION BY category) AS n FROM l),
+q AS (SELECT * FROM (VALUES ('p50', 0.5), ('p90', 0.9)) t(name, q)),
+h AS (SELECT DISTINCT category, name, CAST(q AS DOUBLE) * CAST(n - 1 AS DOUBLE) AS h FROM v2, q),
+pk AS (
+  SELECT h.category, name, h.h - floor(h.h) AS f,
+         max(CASE WHEN i = CAST(floor(h.h) AS BIGINT) THEN x END) AS lo,
+         max(CASE WHEN i = CAST(floor(h.h) AS BIGINT) + 1 THEN x END) AS hi
+  FROM h JOIN v2 ON h.category = v2.category GROUP BY 1, 2, 3),
+val AS (SELECT category, name, CASE WHEN f = 0 OR hi IS NULL THEN lo ELSE lo + f * (hi - lo) END AS value
+        FROM pk)
+SELECT category, (SELECT count(*) FROM l WHERE l.category = val.category) AS n_refunded,
+       max(CASE WHEN name = 'p50' THEN value END) AS p50_days,
+       max(CASE WHEN name = 'p90' THEN value END) AS p90_days
+FROM val GROUP BY category"""
+
+
+def refund_lag_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return refund_lag_by_category(t.web_events, t.products)
