@@ -27,6 +27,7 @@ CASES = [
     (s.event_quality_report_job, s.EVENT_QUALITY_REPORT_SQL),
     (s.product_conversion_rates_job, s.PRODUCT_CONVERSION_RATES_SQL),
     (s.refund_lag_by_category_job, s.REFUND_LAG_BY_CATEGORY_SQL),
+    (s.zero_result_searches_job, s.ZERO_RESULT_SEARCHES_SQL),
 ]
 
 

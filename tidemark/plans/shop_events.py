@@ -703,3 +703,44 @@ FROM val GROUP BY category"""
 def refund_lag_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return refund_lag_by_category(t.web_events, t.products)
+
+
+def zero_result_searches(raw: DataFrame) -> DataFrame:
+    """Search terms of valid searches whose ``results`` property is the
+    integer 0, per event date: zero-result searches containing the term,
+    distinct visitors, and the share of all valid searches that day."""
+    valid = valid_events(raw)
+    searches = valid.filter(F.col("event_type") == "search")
+    per_day = searches.groupBy(F.col("event_date").alias("_d")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    results = J.get_integer(J.parse_object(F.col("props")), "$.results")
+    zero = searches.filter(results == 0)
+    terms = search_terms(zero).join(zero.select(F.col("event_id").alias("_e"), "event_date"),
+                                    F.col("event_id") == F.col("_e"))
+    out = terms.groupBy("event_date", "term").agg(
+        F.countDistinct("event_id").alias("n_zero_searches"),
+        F.countDistinct("anon_id").alias("n_visitors"))
+    return (out.join(per_day, out.event_date == per_day._d)
+            .select("event_date", "term", "n_zero_searches", "n_visitors",
+                    (F.col("n_zero_searches") / F.col("_n")).alias("share_of_searches")))
+
+
+ZERO_RESULT_SEARCHES_SQL = _W + _VALID_PJ + r"""
+, s AS (
+  SELECT event_id, anon_id, event_date,
+         url_decode(replace(regexp_extract(page, '[?&]q=([^&]*)', 1), '+', ' ')) AS q
+  FROM vp WHERE event_type = 'search' AND regexp_matches(page, '[?&]q=')
+    AND json_type(pj, '$.results') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract(pj, '$.results') AS BIGINT) = 0),
+t AS (SELECT event_id, anon_id, event_date,
+             unnest(regexp_split_to_array(lower(q), '\s+')) AS term FROM s),
+d AS (SELECT event_date, count(*) AS n FROM valid WHERE event_type = 'search' GROUP BY 1)
+SELECT t.event_date, term, count(DISTINCT event_id) AS n_zero_searches,
+       count(DISTINCT anon_id) AS n_visitors,
+       count(DISTINCT event_id) / any_value(d.n) AS share_of_searches
+FROM t JOIN d ON t.event_date = d.event_date
+WHERE term <> '' GROUP BY 1, 2"""
+
+
+def zero_result_searches_job(spark: SparkSession, root: str) -> DataFrame:
+    return zero_result_searches(Tables(spark, root).web_events)
