@@ -66,3 +66,15 @@ def test_percentiles_within_rank_error(spark, request, scale):
             lo = min(max(math.ceil((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert v in vals[lo - 1:hi], (d, fam, q, v)
+
+
+def test_parse_runs_after_the_spread(spark):
+    # A single-partition input is spread before parsing, and no filter on
+    # parsed values may be pushed back below that shuffle.
+    line = ('10.0.0.1 - - [01/Mar/2026:00:10:11 +0000] "GET / HTTP/1.1" 200 5 "-" "x" rt=0.1')
+    df = spark.createDataFrame([(i, "s", line) for i in range(100)],
+                               "line_no BIGINT, server STRING, line STRING").coalesce(1)
+    plan = parse_lines(df)._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan.split("RoundRobinPartitioning", 1)[1]
+    assert "Filter" not in below_exchange
+    assert parse_lines(df).count() == 100
