@@ -104,7 +104,9 @@ class WebEventStream:
             # Live reports count an event once, with the copy first handled.
             valid = kept_valid.filter(F.col("_replaces").isNull()).select(*CLEAN_COLUMNS)
             if "hourly" in self.outputs:
-                self._hourly(valid, batch, batch_id, attempt)
+                # Hours count distinct event ids, so a superseding copy
+                # never counts twice and adds events first seen rejected.
+                self._hourly(kept_valid.select(*CLEAN_COLUMNS), batch, batch_id, attempt)
             if "member_totals" in self.outputs:
                 self._member_deltas(valid, batch_id, attempt)
             if "sessions" in self.outputs:
