@@ -58,7 +58,9 @@ def test_ingest_writes_clean_table_and_is_repeatable(spark, request, scale, scra
     assert any("event_date=" in f for f in clean.inputFiles())
 
 
-def test_approx_visitors_within_bound(spark, odd):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_visitors_within_bound(spark, request, scale):
+    odd = request.getfixturevalue(scale)
     est = s.approx_daily_visitors_job(spark, odd)
     _, exact = duckdb_rows("WITH " + w.VALID_EVENTS_SQL + """
         SELECT event_date, device, count(DISTINCT anon_id) FROM valid GROUP BY 1, 2""", odd)

@@ -37,10 +37,10 @@ def find_job(name: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.split("\n")[0])
-    parser.add_argument("job")
-    parser.add_argument("root")
-    parser.add_argument("out")
-    parser.add_argument("--master", default=None)
+    parser.add_argument("job", help="job name, e.g. visitor_sessions")
+    parser.add_argument("root", help="folder holding the <table>.parquet inputs")
+    parser.add_argument("out", help="table folder; the result is added as a new version")
+    parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = build_session(master=args.master, app_name=f"tidemark-{args.job}")
