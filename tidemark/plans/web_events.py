@@ -63,7 +63,9 @@ def reject_reason(event_time: Column, received_time: Column,
             .when(norm_type.isNull() | ~norm_type.isin(*KNOWN_EVENT_TYPES), "bad_type"))
 
 
-def _normalised(df: DataFrame) -> DataFrame:
+def normalise_columns(df: DataFrame) -> DataFrame:
+    """event_type and device trimmed and lower-cased, currency trimmed and
+    upper-cased, and event_date added."""
     return (df.withColumn("event_type", lower_trim(F.col("event_type")))
             .withColumn("device", lower_trim(F.col("device")))
             .withColumn("currency", upper_trim(F.col("currency")))
@@ -75,7 +77,7 @@ def valid_events(raw: DataFrame) -> DataFrame:
     kept = kept_copies(raw)
     ok = kept.filter(reject_reason(F.col("event_time"), F.col("received_time"),
                                    F.col("event_type")).isNull())
-    return _normalised(ok).select(*CLEAN_COLUMNS)
+    return normalise_columns(ok).select(*CLEAN_COLUMNS)
 
 
 def checked_copies(raw: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def _rejects_of(checked: DataFrame) -> DataFrame:
 
 
 def _valid_of(checked: DataFrame) -> DataFrame:
-    return _normalised(checked.filter(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
+    return normalise_columns(checked.filter(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
 
 
 def web_event_rejects(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tidemark.functions.money import cents
 from tidemark.operators.dedup import first_copy
 from tidemark.plans import sessions as batch_sessions
 from tidemark.plans.web_events import (CLEAN_COLUMNS, MAX_EARLY_DAYS, VALID_EVENTS_SQL,
-                                       _normalised, reject_reason)
+                                       normalise_columns, reject_reason)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
 from tidemark.streaming.common import (commit_batch, new_attempt, read_batches, read_stream,
@@ -90,7 +90,7 @@ class WebEventStream:
             reason = reject_reason(F.col("event_time"), F.col("received_time"),
                                    F.col("event_type"))
             tagged = new.withColumn("reason", reason)
-            kept_valid = _normalised(tagged.filter(F.col("reason").isNull()))
+            kept_valid = normalise_columns(tagged.filter(F.col("reason").isNull()))
             if "clean" in self.outputs or "sessions" in self.outputs:
                 self._write(kept_valid.select(*CLEAN_COLUMNS), "clean", batch_id, attempt,
                             ["event_date"])
