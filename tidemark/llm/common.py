@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.session import new_run_dir
 
@@ -107,3 +108,34 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id",
 def text_key(text_col: str) -> Column:
     """64 bits that tell rows with a repeated id apart by their text."""
     return F.xxhash64(named(text_col))
+
+
+def with_text_result(df: DataFrame, name: str, make: Callable[[], Callable[[bytes], object]],
+                     ddl: str, arrow: pa.DataType, text_col: str = "text",
+                     keep_text: bool = True) -> DataFrame:
+    """``df`` with a column ``name`` of what a Python function makes of each
+    text's UTF-8 bytes (null counts as empty).
+
+    ``make`` builds the function once in each task.  Rows pass through in
+    slices, so results of long texts do not pile up.  ``ddl`` and ``arrow``
+    are the result's type for Spark and for Arrow.
+    """
+    kept = [f for f in df.schema.fields if keep_text or f.name != text_col]
+    at, names = df.columns.index(text_col), [f.name for f in kept] + [name]
+    places = [i for i, c in enumerate(df.columns) if keep_text or c != text_col]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = part.column(at)
+                if texts.type != pa.binary():
+                    texts = texts.cast(pa.binary())
+                found = pa.array([function(t or b"") for t in texts.to_pylist()], arrow)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in places), found], names=names)
+
+    result = StructType([*kept, *StructType.fromDDL(f"result {ddl}").fields])
+    result.fields[-1].name = name
+    result.names[-1] = name
+    return df.mapInArrow(run, result)

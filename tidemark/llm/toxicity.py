@@ -226,7 +226,9 @@ def _is_held_out(id_col: str):
     return F.crc32(named(id_col).cast("string").cast("binary")) % 4 == 2
 
 
-def _model_for(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
+def model_for(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
+    """A model that learns from the labelled ones among ``docs``, apart from the
+    held-out quarter."""
     labels = read_table(spark, root, "labels").filter(~_is_held_out("doc_id"))
     return train_on(docs, labels.select(F.col("doc_id").alias("id"), "toxic"))
 
@@ -235,7 +237,7 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the ids, told by their
     checksum, never teaches the model and so can test it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scored = with_score(docs, _model_for(spark, docs, root))
+    scored = with_score(docs, model_for(spark, docs, root))
     return scored.select("doc_id", _is_held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
