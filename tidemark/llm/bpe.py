@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,16 @@ class SpeculativeBpe:
                        for rank, (a, b) in enumerate(merges)}
         self.special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
         self.tokens |= {i: t.encode() for t, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
+        self.exact = library.model.tokenize
+        # Length of the longest token that starts with one or two given letters.
+        self.longest: dict[str, int] = {}
+        for token in self.ids:
+            for start in {token[:1], token[:2]}:
+                self.longest[start] = max(self.longest.get(start, 1), len(token.removesuffix(self.end)))
         self.size = max(self.tokens) + 2            # the last value stands for "no token"
         self.fits: dict[int, bool] = {}             # left * size + right -> they stay apart
         self.known: dict[bytes, list[int]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The token ids as little-endian unsigned 32-bit numbers."""
@@ -55,11 +62,12 @@ class SpeculativeBpe:
             new = set(block).difference(self.known)
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
+                self.words.clear()
                 new = set(block)
             if new:
                 self._learn(new)
-            known = self.known
-            out.append(np.fromiter((i for word in block for i in known[word]), "<u4").tobytes())
+            ids = chain.from_iterable(map(self.known.__getitem__, block))
+            out.append(np.fromiter(ids, "<u4").tobytes())
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -70,8 +78,9 @@ class SpeculativeBpe:
     def _learn(self, chunks: Iterable[bytes]) -> None:
         """Finds the ids of new chunks, all their words together."""
         parts = {chunk: self._words(chunk.decode()) for chunk in chunks}
-        words = list({w for found in parts.values() for w in found if isinstance(w, str)})
-        encoded = dict(zip(words, self._encode_words(words), strict=True))
+        encoded = self.words
+        words = list({w for found in parts.values() for w in found if isinstance(w, str)}.difference(encoded))
+        encoded.update(zip(words, self._encode_words(words), strict=True))
         for chunk, found in parts.items():
             self.known[chunk] = [i for w in found for i in (encoded[w] if isinstance(w, str) else [w])]
 
@@ -94,22 +103,30 @@ class SpeculativeBpe:
         pairs = flat[:-1] * self.size + flat[1:] if len(flat) else flat
         pairs = pairs[flat[:-1] != none] if len(flat) else pairs
         distinct, places = np.unique(pairs, return_inverse=True)
-        wrong = ~np.fromiter(map(self._stay_apart, distinct.tolist()), bool, len(distinct))
+        fits = self.fits
+        wrong = np.array([not (fits[p] if p in fits else self._stay_apart(p)) for p in distinct.tolist()], bool)
         owner = np.repeat(np.arange(len(guesses)), [len(g) for g in guesses])
         for k in np.unique(owner[wrong[places]]).tolist():
-            guesses[k] = self._merge(self._letters(words[k], self.end))
+            guesses[k] = [t.id for t in self.exact(words[k])]
         return guesses
 
     def _greedy(self, word: str) -> list[int]:
         """The longest token at each position; letters without one are left out,
         as the library does."""
-        out, start, ids = [], 0, self.ids
-        while start < len(word):
-            for stop in range(min(len(word), start + self.longest), start, -1):
-                i = ids.get(word[start:stop] + self.end if stop == len(word) else word[start:stop])
+        out, start, end, get = [], 0, len(word), self.ids.get
+        last, longest = word + self.end, self.longest.get
+        while start < end:
+            stop = min(end, start + longest(word[start:start + 2], 1))
+            if stop == end:
+                i = get(last[start:])
                 if i is not None:
                     out.append(i)
                     break
+                stop -= end - start > 1
+            while (i := get(word[start:stop] if stop < end else last[start:])) is None and stop > start + 1:
+                stop -= 1
+            if i is not None:
+                out.append(i)
             start = stop
         return out
 
@@ -119,16 +136,14 @@ class SpeculativeBpe:
 
     def _stay_apart(self, pair: int) -> bool:
         """Whether merging the joined text of both tokens gives just them."""
-        fits = self.fits.get(pair)
-        if fits is None:
-            tokens = [i for i in divmod(pair, self.size) if i != self.size - 1]
-            letters = []
-            for i in tokens:
-                text = self.tokens[i].decode()
-                last = self.end if self.end and text.endswith(self.end) else ""
-                letters += self._letters(text.removesuffix(last), last)
-            fits = self.fits[pair] = self._merge(letters) == tokens
-        return fits
+        tokens = [i for i in divmod(pair, self.size) if i != self.size - 1]
+        letters = []
+        for i in tokens:
+            text = self.tokens[i].decode()
+            last = self.end if self.end and text.endswith(self.end) else ""
+            letters += self._letters(text.removesuffix(last), last)
+        self.fits[pair] = self._merge(letters) == tokens
+        return self.fits[pair]
 
     def _merge(self, tokens: list[int]) -> list[int]:
         """Exact BPE: merges the pair of lowest rank, leftmost first, until no
