@@ -99,19 +99,15 @@ class NoticeSearch:
         return self._strongest(best)
 
     def _search(self, words: list[bytes], passed: int, found: list[dict]) -> None:
-        done = {f["license"]: f["end"] for f in found}
         for at in [k for k, pair in enumerate(zip(words, words[1:])) if pair in self.seeds]:
             for name, k in self.seeds[words[at], words[at + 1]]:
                 template = self.templates[name]
                 slack = int(SLACK * len(template)) + 1
-                start = max(0, at - k - slack, done.get(name, 0) - passed)
-                if at < start:
-                    continue
+                start = max(0, at - k - slack)
                 pairs = align(words[start:at - k + len(template) + slack], template)
                 if len(pairs) >= self.coverage * len(template):
                     found.append({"license": name, "start": passed + start + pairs[0][0],
                                   "end": passed + start + pairs[-1][0] + 1, "coverage": len(pairs) / len(template)})
-                    done[name] = found[-1]["end"]
 
     def _strongest(self, found: list[dict]) -> list[dict]:
         """Of notices that share words, the best covered; then the longest template."""

@@ -122,7 +122,20 @@ def _log_odds(share: float) -> float:
 
 
 def _calibrate(gains: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, slightly regularised."""
+    """Logistic regression in which no larger gain lowers a score: differences
+    that would get a negative weight are left out."""
+    used = list(range(gains.shape[1]))
+    while True:
+        fitted = _logistic(gains[:, used], toxic)
+        if not used or fitted[:-1].min() >= 0:
+            weights = np.zeros(gains.shape[1] + 1)
+            weights[[*used, -1]] = fitted
+            return weights
+        used.pop(int(np.argmin(fitted[:-1])))
+
+
+def _logistic(gains: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights and offset by Newton's method, slightly regularised."""
     x = np.c_[gains, np.ones(len(gains))]
     weights = np.zeros(x.shape[1])
     for _ in range(40):
