@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import members as m
 from tidemark.plans import sessions as s
 from tidemark.plans import web_events as w
 from tidemark.sources.access_log import PARSED_REQUESTS_SQL
+from tidemark.sources.tables import schema_of
 from tidemark.streaming.access_log import AccessStatusStream
 from tidemark.streaming.events import EventDedupStream
 from tidemark.streaming.members import MemberChangeStream
@@ -69,7 +73,6 @@ def web_stream(spark, sf001, tmp_path_factory):
                          ("clean", "hourly", "member_totals", "sessions"),
                          max_files_per_trigger=1)
     job.run()
-    job.finish_hours()
     return job
 
 
@@ -78,7 +81,7 @@ def test_stream_ingest_equals_batch(web_stream, sf001):
 
 
 def test_stream_hourly_counts(web_stream, sf001):
-    assert_same(web_stream.hourly_counts(),
+    assert_same(web_stream.hourly_counts(include_open=True),
                 "WITH " + w.VALID_EVENTS_SQL + HOURLY_EVENT_COUNTS_STREAM_SQL_TAIL, sf001)
 
 
@@ -250,11 +253,48 @@ def test_stream_outputs_on_odd_rows(spark, odd, tmp_path):
     staged(files, src, N_FILES)
     job = WebEventStream(spark, src, str(tmp_path / "out"), outputs, 1)
     job.run()
-    job.finish_hours()
     from tidemark.streaming.web_events import (STREAM_HOURLY_EVENT_COUNTS_SQL,
                                                STREAM_MEMBER_TOTALS_SQL,
                                                STREAM_VISITOR_SESSIONS_SQL)
     assert_same(job.clean_table(), w.INGEST_WEB_EVENTS_SQL, odd)
-    assert_same(job.hourly_counts(), STREAM_HOURLY_EVENT_COUNTS_SQL, odd)
+    assert_same(job.hourly_counts(include_open=True), STREAM_HOURLY_EVENT_COUNTS_SQL, odd)
     assert_same(job.member_totals(), STREAM_MEMBER_TOTALS_SQL, odd)
     assert_same(job.sessions(), STREAM_VISITOR_SESSIONS_SQL, odd)
+
+
+def test_closed_hours_are_emitted_once_and_stay(spark, tmp_path):
+    """A month in two runs: each run emits all hours that closed, none is lost."""
+    def rows(days, first_id):    # made-up events, one an hour
+        return [(first_id + 24 * d + h, dt.datetime(2026, 3, d, h, 5), dt.datetime(2026, 3, d, h, 6), f"c-{h}", "view")
+                for d in days for h in range(24)]
+    schema = schema_of("web_events")
+    def land(name, days, first_id):
+        made = spark.createDataFrame(rows(days, first_id), "event_id BIGINT, event_time TIMESTAMP_NTZ, "
+                                     "received_time TIMESTAMP_NTZ, anon_id STRING, event_type STRING")
+        made.select(*(F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in schema)).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    land("a", range(1, 16), 0)
+    out = str(tmp_path / "out")
+    WebEventStream(spark, str(tmp_path / "src"), out, ("hourly",)).run()
+    job = WebEventStream(spark, str(tmp_path / "src"), out, ("hourly",))
+    assert job.hourly_counts().count() == 15 * 24 - 3
+    assert job.hourly_counts(include_open=True).count() == 15 * 24
+    land("b", range(16, 31), 10_000)
+    job.run()
+    hours = [r.window_start for r in job.hourly_counts().collect()]
+    assert len(hours) == len(set(hours)) == 30 * 24 - 3
+
+
+def test_first_file_wins_within_one_batch(spark, tmp_path):
+    """A small older file and a large newer one arrive in the same micro-batch."""
+    schema = schema_of("events")
+    src = tmp_path / "src"
+    for user, n in ((1, 1), (2, 50_000)):
+        made = spark.range(n).select(F.col("id").alias("event_id"), F.lit(user).cast("bigint").alias("user_id"),
+                                     F.lit("view").alias("event_type"))
+        made.select(*(F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in schema)).coalesce(1).write.mode("append").parquet(str(src))
+        time.sleep(1.1)
+    job = EventDedupStream(spark, str(src), str(tmp_path / "out"))
+    job.run()
+    assert {r.user_id: r.n_events for r in job.totals().collect()} == {1: 1, 2: 49_999}

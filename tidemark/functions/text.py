@@ -47,5 +47,6 @@ def query_param(url: Column, name: str) -> Column:
 
 
 def form_decode(value: Column) -> Column:
-    """Decode a form-encoded value: '+' is a space, %XX is UTF-8."""
-    return F.try_url_decode(value)
+    """Decode a form-encoded value: '+' is a space, %XX is UTF-8, and any other
+    '%' stands for itself."""
+    return F.try_url_decode(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25"))

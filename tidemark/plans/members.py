@@ -136,7 +136,7 @@ def member_history_versions(members: DataFrame, member_updates: DataFrame) -> Da
 
 def duplicate_member_emails(members: DataFrame) -> DataFrame:
     """Email addresses (trimmed, lower-cased) held by several members."""
-    norm = F.lower(F.trim("email"))
+    norm = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     m = members.select(norm.alias("email_norm"), "member_id", "signup_time") \
         .filter(F.col("email_norm").isNotNull() & (F.col("email_norm") != ""))
     out = m.groupBy("email_norm").agg(

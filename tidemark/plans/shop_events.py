@@ -334,15 +334,15 @@ SELECT event_date, count(DISTINCT member_id) AS n_members, count(DISTINCT anon_i
 FROM valid GROUP BY 1"""
 
 
-def approx_daily_visitors(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors per day and device (HyperLogLog++).
+def approx_daily_visitors(raw: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct visitors per day and device (HyperLogLog sketches).
 
-    With a relative standard deviation of 1%, the promised 5% bound is five
-    standard deviations; small groups are counted exactly by the sparse
-    representation.  Sketches merge map-side, so no visitor ids shuffle.
+    With 2^14 buckets the standard error is below 1%, far inside the promised
+    5%; small groups are counted exactly.  Sketches merge map-side, so no
+    visitor ids shuffle.
     """
     return (valid_events(raw).groupBy("event_date", "device")
-            .agg(F.approx_count_distinct("anon_id", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("anon_id", log_buckets)).cast("double")
                  .alias("est_visitors")))
 
 

@@ -33,9 +33,7 @@ class EventDedupStream:
         self.paths = {n: os.path.join(out_dir, n) for n in ("seen", "deltas", "_checkpoint")}
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Position in stream order, taken before anything reshuffles rows.
-        ordered = batch.withColumn("_pos", F.monotonically_increasing_id())
-        first = first_copy(ordered, ["event_id"], ["_pos"])
+        first = first_copy(batch, ["event_id"], ["_pos"])
         attempt = new_attempt()
         seen = (read_batches(self.spark, self.out, "seen", StructType.fromDDL(_SEEN))
                 .filter(F.col("batch_id") < batch_id).select("event_id"))
@@ -48,14 +46,21 @@ class EventDedupStream:
         write_batch(first.select("event_id"), self.paths["seen"], batch_id, attempt)
         commit_batch(self.spark, self.out, batch_id, attempt)
 
-    def run(self) -> None:
+    def _stream(self) -> DataFrame:
+        """The events with their position in stream order: files by age, then
+        the rows of each file.  One micro-batch may hold several files."""
         stream = read_stream(self.spark, self.source, schema_of("events"), self.max_files)
+        return stream.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path",
+                                           "_metadata.row_index").alias("_pos"))
+
+    def run(self) -> None:
+        stream = self._stream()
         run_until_caught_up(stream, self._handle, self.paths["_checkpoint"])
 
     def start(self, interval: str = "1 minute"):
         """Keep processing new files every ``interval``; returns the
         running query (stop it with ``.stop()``, restart with ``start``)."""
-        stream = read_stream(self.spark, self.source, schema_of("events"), self.max_files)
+        stream = self._stream()
         return start_continuous(stream, self._handle, self.paths["_checkpoint"], interval)
 
     def totals(self) -> DataFrame:

@@ -60,6 +60,11 @@ def _first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
             .withColumn("_replaces", F.col("_seen.b")).drop("_sid", "_seen"))
 
 
+def _closing():
+    """When an hour's last event in time must have been received."""
+    return F.col("window_start") + F.expr(f"INTERVAL {HOURLY_MAX_LATE_HOURS + 1} HOURS")
+
+
 class WebEventStream:
     """One streaming query over the raw events feeding several outputs.
 
@@ -77,7 +82,7 @@ class WebEventStream:
         self.outputs = outputs
         self.max_files = max_files_per_trigger
         self.paths = {name: os.path.join(out_dir, name) for name in
-                      ("seen", "clean", "quarantine", "superseded", "hourly_rows", "hourly",
+                      ("seen", "clean", "quarantine", "superseded", "hourly_rows", "hourly", "hourly_progress",
                        "member_deltas", "member_totals", "sessions", "retired",
                        "_checkpoint")}
 
@@ -138,43 +143,38 @@ class WebEventStream:
                         .alias("window_start"), "event_type", "anon_id", "event_id")
                 .withColumn("window_date", F.to_date("window_start")))
         self._write(rows, "hourly_rows", batch_id, attempt, ["window_date"])
-        hi = batch.agg(F.max("received_time")).first()[0]
-        self._emit_hours(batch_id, attempt, hi, rows)
-
-    def _emit_hours(self, batch_id: int, attempt: str, received_upto,
-                    current: DataFrame | None) -> None:
-        rows = (self._committed("hourly_rows", _HOURLY_ROWS_DDL, ["window_date"])
-                .filter(F.col("batch_id") < batch_id).drop("batch_id")
-                .withColumn("window_date", F.col("window_date").cast("date")))
-        if current is not None:
-            rows = rows.unionByName(current)
-        if received_upto is not None:
-            # Hours emitted by earlier batches end before this point; rows
-            # of older hours need not be read (partition pruning).
-            rows = rows.filter(F.col("window_date")
-                               >= F.date_sub(F.lit(received_upto.date()), 2))
-            closing = F.col("window_start") + F.expr(
-                f"INTERVAL {HOURLY_MAX_LATE_HOURS + 1} HOURS")
-            rows = rows.filter(closing < F.lit(received_upto))
-        done = (self._committed("hourly", _HOURLY_DDL).filter(F.col("batch_id") < batch_id)
-                .select("window_start").distinct())
-        ready = rows.join(done, "window_start", "left_anti")
-        counts = (ready.groupBy("window_start", "event_type")
-                  .agg(F.countDistinct("event_id").alias("n_events"),
-                       F.countDistinct("anon_id").alias("n_visitors"))
-                  .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-                          .alias("window_end"), "event_type", "n_events", "n_visitors"))
-        self._write(counts, "hourly", batch_id, attempt)
-
-    def finish_hours(self) -> None:
-        """Emit the hours still open when the input has ended."""
-        last = self._committed("hourly_rows", _HOURLY_ROWS_DDL, ["window_date"]) \
-            .agg(F.max("batch_id")).first()[0]
-        if last is None:
+        before = (self._committed("hourly_progress", _PROGRESS_DDL).filter(F.col("batch_id") < batch_id)
+                  .agg(F.max("received_upto")).first()[0])
+        newest = batch.agg(F.max("received_time")).first()[0]
+        upto = max((t for t in (before, newest) if t is not None), default=None)
+        if upto is None:
             return
-        attempt = new_attempt()
-        self._emit_hours(int(last) + 1, attempt, None, None)
-        commit_batch(self.spark, self.out, int(last) + 1, attempt)
+        self._write(self.spark.createDataFrame([(upto,)], _PROGRESS_DDL), "hourly_progress",
+                    batch_id, attempt)
+        stored = self._hourly_rows(batch_id)
+        if before is not None:      # hours that closed by then were emitted then
+            stored = stored.filter((F.col("window_date") >= F.date_sub(F.lit(before.date()), 1))
+                                   & (_closing() >= F.lit(before)))
+        ready = stored.unionByName(rows).filter(_closing() < F.lit(upto))
+        self._write(self._count_hours(ready, batch_id), "hourly", batch_id, attempt)
+
+    def _hourly_rows(self, before_batch: int | None = None) -> DataFrame:
+        rows = self._committed("hourly_rows", _HOURLY_ROWS_DDL, ["window_date"])
+        if before_batch is not None:
+            rows = rows.filter(F.col("batch_id") < before_batch)
+        return rows.drop("batch_id").withColumn("window_date", F.col("window_date").cast("date"))
+
+    def _count_hours(self, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """Counts of those hours that no earlier batch has emitted."""
+        done = self._committed("hourly", _HOURLY_DDL)
+        if before_batch is not None:
+            done = done.filter(F.col("batch_id") < before_batch)
+        return (rows.join(done.select("window_start").distinct(), "window_start", "left_anti")
+                .groupBy("window_start", "event_type")
+                .agg(F.countDistinct("event_id").alias("n_events"),
+                     F.countDistinct("anon_id").alias("n_visitors"))
+                .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+                        .alias("window_end"), "event_type", "n_events", "n_visitors"))
 
     # -- member totals ----------------------------------------------------
     def _member_deltas(self, valid: DataFrame, batch_id: int, attempt: str) -> None:
@@ -300,8 +300,11 @@ class WebEventStream:
         return rows.join(gone, (rows.event_id == gone._gid) & (rows.batch_id == gone._gb),
                          "left_anti").drop("batch_id")
 
-    def hourly_counts(self) -> DataFrame:
-        return self._committed("hourly", _HOURLY_DDL).drop("batch_id")
+    def hourly_counts(self, include_open: bool = False) -> DataFrame:
+        """Hourly counts that can no longer change; with ``include_open`` also
+        what has been counted so far in the hours that still can."""
+        closed = self._committed("hourly", _HOURLY_DDL).drop("batch_id")
+        return closed.unionByName(self._count_hours(self._hourly_rows())) if include_open else closed
 
     def member_totals(self) -> DataFrame:
         """Current totals per member: the latest updated row of each."""
@@ -334,6 +337,7 @@ def _clean_schema() -> StructType:
 
 _HOURLY_ROWS_DDL = ("window_start TIMESTAMP_NTZ, event_type STRING, anon_id STRING, "
                     "event_id BIGINT")
+_PROGRESS_DDL = "received_upto TIMESTAMP_NTZ"
 _HOURLY_DDL = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, event_type STRING, "
                "n_events BIGINT, n_visitors BIGINT")
 _DELTA_DDL = ("member_id BIGINT, n_events BIGINT, n_purchases BIGINT, net_cents BIGINT, "
@@ -359,8 +363,7 @@ def stream_hourly_event_counts_job(spark: SparkSession, root: str) -> DataFrame:
     job = WebEventStream(spark, f"{root}/web_events.parquet",
                          new_run_dir(spark, "stream_hourly_event_counts"), ("hourly",))
     job.run()
-    job.finish_hours()
-    return job.hourly_counts()
+    return job.hourly_counts(include_open=True)
 
 
 def stream_member_totals_job(spark: SparkSession, root: str) -> DataFrame:
