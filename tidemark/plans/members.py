@@ -119,15 +119,20 @@ def apply_member_changes(members: DataFrame, member_updates: DataFrame) -> DataF
                     F.col("_s.change_time").alias("updated_time")))
 
 
-def member_history_versions(members: DataFrame, member_updates: DataFrame) -> DataFrame:
-    """Every state of every member with its validity interval
-    [valid_from, valid_to); the current state has no valid_to."""
-    states = applied_states(members, member_updates).withColumn(
+def _with_next_start(states: DataFrame) -> DataFrame:
+    """Adds ``_next_at``, when the member's next state begins."""
+    states = states.withColumn(
         "_rbucket", -F.col("_bucket"))
     reverse = [F.col("_rank").desc(), F.col("seq").desc(),
                F.col("change_time").desc_nulls_last(), F.col("change_id").desc_nulls_last()]
-    states = previous_row(states, ["member_id"], reverse, ["_at"], prefix="_next",
+    return previous_row(states, ["member_id"], reverse, ["_at"], prefix="_next",
                           bucket="_rbucket")
+
+
+def member_history_versions(members: DataFrame, member_updates: DataFrame) -> DataFrame:
+    """Every state of every member with its validity interval
+    [valid_from, valid_to); the current state has no valid_to."""
+    states = _with_next_start(applied_states(members, member_updates))
     return (states.filter(F.col("op") != "delete")
             .select("member_id", F.col("seq").alias("version"), *CHANGED_FIELDS,
                     F.col("_at").alias("valid_from"), F.col("_next_at").alias("valid_to"),
@@ -161,9 +166,11 @@ def purchase_member_tier(raw_events: DataFrame, members: DataFrame,
     Member states become markers on the member's time line (the snapshot
     before all time, a delete as an 'unknown' marker); the purchase takes
     the last marker at or before it.  Markers sort before purchases at the
-    same instant, and among themselves by version.
+    same instant, and among themselves by version.  A state that ended before
+    it began, because a later version carries an earlier time, never applied.
     """
-    states = applied_states(members, member_updates)
+    states = _with_next_start(applied_states(members, member_updates)).filter(
+        F.col("_next_at").isNull() | (F.col("_next_at") > F.col("_at")))
     early = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
     markers = states.select(
         "member_id", F.when(F.col("op") == "snapshot", early).otherwise(F.col("_at")).alias("_t"),
@@ -245,7 +252,9 @@ PURCHASE_MEMBER_TIER_SQL = "WITH " + VALID_EVENTS_SQL + ", " + MEMBER_STATES_SQL
 , m AS (
   SELECT member_id, CASE WHEN op = 'snapshot' THEN TIMESTAMP '0001-01-01' ELSE start_at END AS t,
          seq, CASE WHEN op <> 'delete' THEN tier END AS tier, op <> 'delete' AS known
-  FROM states),
+  FROM (SELECT *, lead(start_at) OVER (PARTITION BY member_id ORDER BY rk, seq, change_time NULLS FIRST,
+                                       change_id NULLS FIRST) AS next_at FROM states)
+  WHERE next_at IS NULL OR next_at > start_at),
 p AS (SELECT event_id, member_id, event_time FROM valid
       WHERE event_type = 'purchase' AND member_id IS NOT NULL),
 best AS (
