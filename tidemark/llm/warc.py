@@ -55,11 +55,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.sha2(html.cast("binary"), 256).alias("digest"))
     shared = (rows.filter(F.col("size") >= LEAST_SHARED).groupBy("digest")
               .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # Found among ids and digests alone, so that payloads move only once.
+    revisits = (rows.select("id", "digest").join(shared, "digest").filter(F.col("first") != F.col("id"))
+                .select("id", "first"))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    rows = rows.join(shared, "digest", "left").repartition(max(1, -(-total // ARCHIVE_BYTES)), "id")
+    rows = rows.repartition(max(1, -(-total // ARCHIVE_BYTES)), "id").join(revisits, "id", "left")
 
     name = lambda kind, i: F.concat(F.lit(f"urn:capture:{kind}:"), i.cast("string"))
-    revisit = F.col("first").isNotNull() & (F.col("first") != F.col("id"))
+    revisit = F.col("first").isNotNull()
     response = name("response", F.col("id"))
     digest = ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
