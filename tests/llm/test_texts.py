@@ -107,6 +107,27 @@ def test_text_scores_count_like_plain_python(spark):
     assert all(r.score < 0 for r in found.values())
 
 
+def test_repeated_words_cost_what_drawing_them_in_turn_costs():
+    prior, text, seen, expected = {"a": 0.5, "b": 0.1, "c": 0.01}, "abcabaa", "", 0.0
+    for word in text:
+        expected += math.log((lattice_lm.BURST * prior[word] + seen.count(word)) / (lattice_lm.BURST + len(seen)))
+        seen += word
+    assert lattice_lm._section_score(np.log(list(prior.values())), np.array([4, 2, 1])) == pytest.approx(expected)
+
+
+@needs_tokenizers
+def test_text_scores_do_not_depend_on_blocks(spark):
+    draw = random.Random(8)
+    rows = [(k, " ".join(_prose(draw, draw.randrange(80))), None, None) for k in range(60)] + [(60, "long word " * 250_000, None, None)]
+    def scores(parts):
+        docs = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+        found = lattice_lm.text_scores(docs, f"{TOKENIZERS}/piece_bpe_32k.model", F.col("doc_id") % 5 == 2).collect()
+        return {r.id: (r.n_tokens, r.n_known, pytest.approx(r.base_score), pytest.approx(r.score)) for r in found}
+    whole = scores(1)
+    assert whole[60][0] == 500_001 and len(whole) == 61
+    assert scores(7) == {k: v[:2] + tuple(x.expected for x in v[2:]) for k, v in whole.items()}
+
+
 @needs_tokenizers
 def test_token_ids_equal_the_library(spark):
     path, draw = f"{TOKENIZERS}/word_bpe_49k.json", random.Random(4)
