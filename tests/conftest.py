@@ -22,6 +22,7 @@ def spark():
         master="local[8]", app_name="tidemark-tests", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+               "spark.tidemark.spreadPartitions": "8",
                "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

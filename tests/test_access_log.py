@@ -39,11 +39,13 @@ def test_line_layout(spark):
             (5, "s", good + "\n"),
             (6, "s", good.replace("rt=0.072", "rt=7")),
             (7, "s", good.replace(" 200 ", " 200 extra ")),
-            (8, "s", None)]
+            (8, "s", None),
+            (9, "s", good.replace("curl/8.0", "a\u0001b"))]
     df = spark.createDataFrame(rows, "line_no BIGINT, server STRING, line STRING")
     parsed = parse_lines(df).collect()
-    assert [r.line_no for r in parsed] == [1]
-    r = parsed[0]
+    parsed = {r.line_no: r for r in parsed}
+    assert sorted(parsed) == [1, 9] and parsed[9].user_agent == "a\u0001b"
+    r = parsed[1]
     assert (r.path, r.bytes, r.referrer, r.user_agent, r.status) == ("/p/1?x=2", None, None,
                                                                    "curl/8.0", 200)
     assert sorted(x.line_no for x in unparsed_lines(df).collect()) == [2, 3, 4, 5, 6, 7, 8]
@@ -77,4 +79,7 @@ def test_parse_runs_after_the_spread(spark):
     plan = parse_lines(df)._jdf.queryExecution().executedPlan().toString()
     below_exchange = plan.split("RoundRobinPartitioning", 1)[1]
     assert "Filter" not in below_exchange
+    # Filters read the matched fields instead of matching lines again.
+    assert not [x for x in plan.splitlines() if "Filter" in x and "regexp" in x.lower()]
+    assert plan.count("regexp_replace(") == 1
     assert parse_lines(df).count() == 100

@@ -22,8 +22,8 @@ def round_div_half_away(numerator: Column, denominator: int) -> Column:
     """
     half = denominator // 2
     num = numerator.cast("bigint")
-    return (F.when(num >= 0, F.floor((num + half) / denominator))
-            .otherwise(-F.floor((-num + half) / denominator))).cast("bigint")
+    size = F.call_function("div", F.abs(num) + half, F.lit(denominator))
+    return F.when(num >= 0, size).otherwise(-size)
 
 
 def discounted_cents(extended_price: Column, discount: Column) -> Column:

@@ -127,18 +127,20 @@ FROM f GROUP BY 1"""
 def heavy_client_ips(reqs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Clients sending at least ``min_share`` of all requests, with signals
     that tell crawlers (many paths, no referrer, bursts) from gateways."""
-    per = reqs.groupBy("client_ip").agg(
-        F.count(F.lit(1)).alias("n_requests"),
+    counts = reqs.groupBy("client_ip").agg(F.count(F.lit(1)).alias("n_requests"))
+    total = counts.select(F.sum("n_requests")).scalar()
+    # At most 1 / min_share clients can be heavy, so they are sent to the
+    # requests; only the heavy clients' requests are looked at further.
+    heavy = counts.filter(F.col("n_requests") >= F.lit(min_share) * total)
+    theirs = reqs.join(F.broadcast(heavy.select("client_ip")), "client_ip", "left_semi")
+    signals = theirs.groupBy("client_ip").agg(
         F.countDistinct("path").alias("n_paths"),
         F.count(F.when(F.col("referrer").isNull(), 1)).alias("_no_ref"),
         F.array_sort(F.collect_set("user_agent")).alias("agents"))
-    total = per.select(F.sum("n_requests")).scalar()
-    heavy = per.filter(F.col("n_requests") >= F.lit(min_share) * total)
     minute = F.date_trunc("minute", "request_time")
-    peaks = (reqs.join(heavy.select("client_ip"), "client_ip", "left_semi")
-             .groupBy("client_ip", minute.alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
+    peaks = (theirs.groupBy("client_ip", minute.alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
              .groupBy("client_ip").agg(F.max("_n").alias("peak_minute")))
-    return (heavy.join(peaks, "client_ip")
+    return (heavy.join(signals, "client_ip").join(peaks, "client_ip")
             .select("client_ip", "n_requests", (F.col("n_requests") / total).alias("share"),
                     "n_paths", "peak_minute",
                     (F.col("_no_ref") / F.col("n_requests")).alias("no_referrer_share"),

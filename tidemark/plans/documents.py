@@ -19,15 +19,13 @@ CHUNK_TOKENS = 200
 
 def word_counts_by_lang(documents: DataFrame) -> DataFrame:
     """Occurrences and documents per (language, word)."""
-    w = words(F.col("text"))
-    documents = spread(documents).drop(SPREAD_COL)
-    occurrences = documents.select("lang", F.explode(w).alias("word"),
-                                   F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    per_doc = documents.select("lang", F.explode(F.array_distinct(w)).alias("word"),
-                               F.lit(0).alias("_occ"), F.lit(1).alias("_doc"))
-    return (occurrences.unionByName(per_doc).groupBy("lang", "word")
-            .agg(F.sum("_occ").cast("bigint").alias("n"),
-                 F.sum("_doc").cast("bigint").alias("n_docs")))
+    # In sorted order a word is new to its document where it differs from
+    # the one before, so one pass over each text gives both counts.
+    docs = spread(documents).select("lang", F.array_sort(words(F.col("text"))).alias("_w"), SPREAD_COL)
+    marked = F.transform("_w", lambda word, i: F.struct(
+        word.alias("word"), ((i == 0) | (F.get("_w", i - 1) != word)).alias("new")))
+    return (docs.select("lang", F.inline(marked)).groupBy("lang", "word")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("new").alias("n_docs")))
 
 
 def document_text_stats(documents: DataFrame) -> DataFrame:

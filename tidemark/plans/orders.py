@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import cents, discounted_cents, round_div_half_away
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.ranking import positions_in_groups
-from tidemark.operators.sequence import running_total, previous_row, with_time_bucket
+from tidemark.operators.sequence import BUCKET, previous_row, running_totals, with_time_bucket
 from tidemark.operators.topk import top_k, top_k_per_group
 from tidemark.sources.tables import Tables
 
@@ -38,14 +38,11 @@ def _year_start(year: int):
 def orders_by_region_year(orders, customer, nation, region) -> DataFrame:
     """Number and value of fulfilled (status F) orders per customer region
     and order year."""
-    per_cust = (orders.filter(F.col("o_orderstatus") == "F")
-                .groupBy("o_custkey", F.year("o_orderdate").alias("order_year"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("o_totalprice"))).alias("c")))
-    joined = per_cust.join(_customer_geo(customer, nation, region),
-                           per_cust.o_custkey == F.col("c_custkey"))
-    return (joined.groupBy("r_name", "order_year")
-            .agg(F.sum("n").cast("bigint").alias("n_orders"),
-                 F.sum("c").cast("bigint").alias("total_cents")))
+    joined = (orders.filter(F.col("o_orderstatus") == "F")
+              .join(_customer_geo(customer, nation, region), F.col("o_custkey") == F.col("c_custkey")))
+    return (joined.groupBy("r_name", F.year("o_orderdate").alias("order_year"))
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.sum(cents(F.col("o_totalprice"))).alias("total_cents")))
 
 
 ORDERS_BY_REGION_YEAR_SQL = """
@@ -85,10 +82,10 @@ GROUP BY ROLLUP (r_name, n_name)"""
 def order_value_cube_segment_priority(orders, customer) -> DataFrame:
     """Order counts and value for every combination of market segment and
     order priority, with all subtotals (``grouping_mask`` 0..3)."""
-    per_cust = orders.groupBy("o_custkey", "o_orderpriority").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("o_totalprice"))).alias("c"))
-    joined = per_cust.join(customer, per_cust.o_custkey == customer.c_custkey)
-    out = (joined.cube("c_mktsegment", "o_orderpriority")
+    per_pair = (orders.join(customer, orders.o_custkey == customer.c_custkey)
+                .groupBy("c_mktsegment", "o_orderpriority")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("o_totalprice"))).alias("c")))
+    out = (per_pair.cube("c_mktsegment", "o_orderpriority")
            .agg(F.grouping_id().cast("int").alias("grouping_mask"),
                 F.sum("n").cast("bigint").alias("n_orders"),
                 F.sum("c").cast("bigint").alias("total_cents")))
@@ -192,14 +189,12 @@ FROM lineitem GROUP BY 1, 2"""
 def brand_revenue_by_supplier_nation(lineitem, part, supplier, nation) -> DataFrame:
     """Discounted revenue per part brand and supplier nation."""
     rev = discounted_cents(F.col("l_extendedprice"), F.col("l_discount"))
-    per_pair = lineitem.groupBy("l_partkey", "l_suppkey").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(rev).alias("r"))
     sup = supplier.join(F.broadcast(nation), supplier.s_nationkey == nation.n_nationkey)
-    joined = (per_pair.join(part, per_pair.l_partkey == part.p_partkey)
-              .join(sup, per_pair.l_suppkey == sup.s_suppkey))
+    joined = (lineitem.join(part, lineitem.l_partkey == part.p_partkey)
+              .join(sup, lineitem.l_suppkey == sup.s_suppkey))
     return (joined.groupBy("p_brand", "n_name")
-            .agg(F.sum("n").cast("bigint").alias("n_lines"),
-                 F.sum("r").cast("bigint").alias("revenue_cents"),
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.sum(rev).alias("revenue_cents"),
                  F.countDistinct("s_suppkey").alias("n_suppliers")))
 
 
@@ -372,11 +367,10 @@ def running_customer_spend(orders) -> DataFrame:
     """
     base = with_time_bucket(orders.filter(F.col("o_custkey").isNotNull()),
                             "o_orderdate", "month")
-    base = base.withColumn("_c", cents(F.col("o_totalprice")))
+    base = base.select("o_orderkey", "o_custkey", "o_orderdate", BUCKET, cents(F.col("o_totalprice")).alias("_c"))
     # Orders without a date come after the dated ones.
     order = [F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey")]
-    out = running_total(base, ["o_custkey"], order, F.lit(1), "order_seq")
-    out = running_total(out, ["o_custkey"], order, F.col("_c"), "running_cents")
+    out = running_totals(base, ["o_custkey"], order, {"order_seq": F.lit(1), "running_cents": F.col("_c")})
     out = previous_row(out, ["o_custkey"], order, ["o_orderdate"])
     return out.select(
         "o_orderkey", "o_custkey", "o_orderdate", "order_seq", "running_cents",

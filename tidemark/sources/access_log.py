@@ -31,14 +31,18 @@ PARSED_COLUMNS = ["line_no", "server", "client_ip", "user_name", "request_time",
                   "response_seconds"]
 
 
-# The match rewrites a line into its groups separated by this character;
-# a line whose fields contain it falls back to one extraction per group.
+# The match rewrites a line into its groups separated by this character.
 _SEP = "\u0001"
 _REWRITE = _SEP.join(f"${i}" for i in range(1, len(GROUPS) + 1))
 
 
-def _group(line: Column, name: str) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, GROUPS[name])
+def _line_fields(line: Column) -> Column:
+    """The groups of a matching line as an array; another length if it does
+    not match.  Only a line that contains the separator itself is matched
+    group by group."""
+    groups = F.array(*[F.regexp_extract(line, LINE_PATTERN, i) for i in GROUPS.values()])
+    return (F.when(~line.contains(_SEP), F.split(F.regexp_replace(line, LINE_PATTERN, _REWRITE), _SEP, -1))
+            .when(line.rlike(LINE_PATTERN), groups))
 
 
 def _dash_null(c: Column) -> Column:
@@ -48,20 +52,15 @@ def _dash_null(c: Column) -> Column:
 def with_parsed_fields(lines: DataFrame) -> DataFrame:
     """Add the parsed request columns and ``_ok`` (line is well formed).
 
-    One regular-expression match per line: a matching line is rewritten
-    into its groups joined by a separator and split; only lines whose
-    fields contain the separator are matched again group by group.
+    Each line is matched once: the array of its fields is computed beside the
+    partition id, below which Spark pushes no filter, and all later columns
+    and filters read that array.
     """
-    line = F.col("line")
-    rewritten = F.regexp_replace(line, LINE_PATTERN, _REWRITE)
-    df = (spread(lines)
-          .withColumn("_m", F.coalesce(rewritten != line, F.lit(False)))
-          .withColumn("_f", F.when(F.col("_m"), F.split(rewritten, _SEP, -1))))
-    clean_split = F.size("_f") == len(GROUPS)
+    df = spread(lines).withColumns({"_f": _line_fields(F.col("line")), SPREAD_COL: F.spark_partition_id()})
+    df = df.withColumn("_m", F.coalesce(F.size("_f") == len(GROUPS), F.lit(False)))
 
     def field(name: str) -> Column:
-        return F.when(F.col("_m"), F.when(clean_split, F.col("_f")[GROUPS[name] - 1])
-                      .otherwise(_group(line, name)))
+        return F.when(F.col("_m"), F.col("_f")[GROUPS[name] - 1])
 
     stamp = F.try_to_timestamp(field("_stamp"), F.lit(STAMP_FORMAT))
     df = df.select(
@@ -80,7 +79,7 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         field("response_seconds").try_cast("double").alias("response_seconds"))
     ok = (F.col("_m") & F.col("request_time").isNotNull()
           & (F.col("bytes").isNotNull() | (F.col("_raw_bytes") == "-"))
-          & (F.col(SPREAD_COL) >= 0))  # keeps filters on _ok after the spread
+          & (F.col(SPREAD_COL) >= 0))  # keeps the match below filters on _ok
     return (df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
             .drop("_m", "_f", "_raw_bytes", SPREAD_COL))
 
