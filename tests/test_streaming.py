@@ -285,6 +285,20 @@ def test_closed_hours_are_emitted_once_and_stay(spark, tmp_path):
     assert len(hours) == len(set(hours)) == 30 * 24 - 3
 
 
+def test_event_redelivered_weeks_later_counts_once(spark, tmp_path):
+    def land(received):     # one made-up event
+        spark.createDataFrame([(7, dt.datetime(2026, 3, 1, 8), received, "c-1", "view")], "event_id BIGINT, "
+                              "event_time TIMESTAMP_NTZ, received_time TIMESTAMP_NTZ, anon_id STRING, event_type STRING"
+                              ).select(*(F.col(f.name) if f.name in ("event_id", "event_time", "received_time", "anon_id", "event_type")
+                                         else F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of("web_events"))
+                                       ).write.mode("append").parquet(str(tmp_path / "src"))
+        job = WebEventStream(spark, str(tmp_path / "src"), str(tmp_path / "out"), ("clean",))
+        job.run()
+        return job.clean_table().count() + job.quarantine_table().count()
+    assert land(dt.datetime(2026, 3, 1, 9)) == 1
+    assert land(dt.datetime(2026, 3, 21, 9)) == 1
+
+
 def test_first_file_wins_within_one_batch(spark, tmp_path):
     """A small older file and a large newer one arrive in the same micro-batch."""
     schema = schema_of("events")

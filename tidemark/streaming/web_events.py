@@ -3,10 +3,10 @@
 All jobs share one micro-batch step: the first-received copy of every
 event.  Within a batch the earliest copy of each event wins; copies whose
 event was already handled by an earlier batch are dropped by an anti-join
-with the ``seen`` table (event ids with their receive date).  Redeliveries
-arrive at most two days after the first copy, so only the seen ids of the
-last few receive dates are read (partition pruning), which keeps each
-batch's work proportional to its own size.
+with the ``seen`` table (event ids with their receive date).  Where a feed
+promises that redeliveries arrive within some days of the first copy, only
+the seen ids of those receive dates are read (partition pruning); without
+such a promise an id is never forgotten.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ from tidemark.streaming.common import (commit_batch, new_attempt, read_batches,
                                        run_until_caught_up, start_continuous,
                                        write_batch)
 
-# Redeliveries arrive at most this many days after the first copy; one
-# more day covers batches that straddle midnight.
+# The clean table's feed redelivers at most this many days after the first copy.
 REDELIVERY_DAYS = 2
 _SEEN_DDL = "event_id BIGINT, received_time TIMESTAMP_NTZ, received_date DATE"
 _SUPERSEDED_DDL = "event_id BIGINT, superseded_batch BIGINT"
@@ -38,7 +37,7 @@ HOURLY_MAX_LATE_HOURS = 2
 
 
 def _first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
-                  out_dir: str) -> DataFrame:
+                  out_dir: str, redelivery_days: int | None) -> DataFrame:
     """Events of this batch whose earliest copy is earlier than any copy
     handled before.  ``_replaces`` names the earlier batch whose kept copy
     this one supersedes (a copy received earlier can land in a later file
@@ -47,10 +46,11 @@ def _first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
     lo = batch.agg(F.min("received_time")).first()[0]
     if lo is None:
         return first.withColumn("_replaces", F.lit(None).cast("bigint")).limit(0)
-    horizon = F.date_sub(F.lit(lo.date()), REDELIVERY_DAYS + 1)
     seen = (read_batches(spark, out_dir, "seen", StructType.fromDDL(_SEEN_DDL),
                          ["received_date"])
-            .filter((F.col("batch_id") < batch_id) & (F.col("received_date") >= horizon)))
+            .filter(F.col("batch_id") < batch_id))
+    if redelivery_days is not None:     # one more day: batches straddle midnight
+        seen = seen.filter(F.col("received_date") >= F.date_sub(F.lit(lo.date()), redelivery_days + 1))
     best = seen.groupBy(F.col("event_id").alias("_sid")).agg(
         F.min_by(F.struct(F.col("received_time").alias("t"), F.col("batch_id").alias("b")),
                  F.col("received_time")).alias("_seen"))
@@ -70,13 +70,16 @@ class WebEventStream:
 
     ``outputs`` names what to maintain: 'clean' (clean and quarantine
     tables), 'hourly' (hourly counts of events at most two hours late),
-    'member_totals' and 'sessions'.
+    'member_totals' and 'sessions'.  ``redelivery_days`` is how long after an
+    event's first copy others may arrive; None: any time.
     """
 
     def __init__(self, spark: SparkSession, source: str, out_dir: str,
                  outputs: tuple[str, ...] = ("clean",),
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None,
+                 redelivery_days: int | None = None):
         self.spark = spark
+        self.redelivery_days = redelivery_days
         self.source = source
         self.out = out_dir
         self.outputs = outputs
@@ -90,7 +93,7 @@ class WebEventStream:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         attempt = new_attempt()
-        new = _first_copies(spark, batch, batch_id, self.out).persist()
+        new = _first_copies(spark, batch, batch_id, self.out, self.redelivery_days).persist()
         try:
             reason = reject_reason(F.col("event_time"), F.col("received_time"),
                                    F.col("event_type"))
@@ -353,7 +356,8 @@ _SESSION_DDL = ("anon_id STRING, session_start TIMESTAMP_NTZ, session_end TIMEST
 def stream_ingest_web_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event files into the clean table; return the table."""
     job = WebEventStream(spark, f"{root}/web_events.parquet",
-                         new_run_dir(spark, "stream_ingest_web_events"), ("clean",))
+                         new_run_dir(spark, "stream_ingest_web_events"), ("clean",),
+                         redelivery_days=REDELIVERY_DAYS)
     job.run()
     return job.clean_table()
 
