@@ -46,6 +46,15 @@ def test_dropping_copies_keeps_columns_and_one_of_repeated_rows(spark):
     assert {r.doc_id for r in exact_dedup.drop_equal_texts(docs).collect()} == {2, 6, 7, 8}
 
 
+def test_unrelated_texts_stay_when_ids_repeat_or_are_missing(spark):
+    texts = ["the tide comes in at noon today", "seven grey boats left the harbour", "bread needs flour water and salt",
+             "a letter arrived from the north"]
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (None, texts[0]), (5, texts[2])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in left) == sorted(texts)
+    assert {r.text: r.doc_id for r in left} == dict(zip(texts, (None, None, 4, 4)))
+
+
 def test_chunks_follow_content():
     data = random.Random(1).randbytes(50_000)
     ends = exact_dedup.chunk_ends(data)

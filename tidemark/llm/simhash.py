@@ -172,7 +172,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     has an id.  Null and blank texts have fingerprint 0 and are linked like any
     other; repeated rows are kept; an empty table gives an empty result.
 
-    Returns id, text_key, fingerprint (signed), component_id.
+    Returns id, text_key, fingerprint (signed), component_id and root, the
+    fingerprint that tells groups apart even if ids repeat or are missing.
     """
     rows = written(fingerprints(docs, id_col, text_col, words), "simhash-prints")
     classes = written(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-classes")
@@ -180,17 +181,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     linked = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
     least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(members, "fingerprint").select("id", "text_key", "fingerprint", "component_id")
+    members = linked.join(least, "root").select("fingerprint", "component_id", "root")
+    return rows.join(members, "fingerprint").select("id", "text_key", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with
-    the smallest id and, should that id repeat, the smallest text key."""
+    the smallest id and, should that id repeat or be null, the smallest text key."""
     groups = near_duplicate_groups(docs, id_col, text_col, words, distance)
     first = groups.filter(F.col("id").eqNullSafe(F.col("component_id")))
-    kept = first.groupBy("id").agg(F.min("text_key").alias("text_key"))
+    kept = first.groupBy("root", "id").agg(F.min("text_key").alias("text_key")).drop("root")
     return keep_documents(docs, kept, id_col, text_col)
 
 
