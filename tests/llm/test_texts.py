@@ -37,6 +37,13 @@ def test_toxicity_is_learnt_and_odd_texts_have_scores(spark):
     assert toxicity.train([], []).scorer()(b"word") == pytest.approx(0.5)
 
 
+def test_repeating_a_text_keeps_its_largest_gains():
+    gains = {b"zankfink": 9, b"quaddlepox": 4, b"sol": 1}       # made-up insults
+    text = b"sol zankfink dar quaddlepox ven "
+    for times in (1, 100_000):      # the latter over three megabytes
+        assert toxicity._largest(text * times, lambda w: gains.get(w, toxicity.NOTHING)) == [9, 4, 1, toxicity.NOTHING]
+
+
 def test_benchmark_windows_match_brute_force(spark, monkeypatch):
     draw = random.Random(3)
     items = [(k, " ".join(_prose(draw, n))) for k, n in enumerate((30, 14, 10, 4, 1))] + [(8, None), (9, " -- ")]

@@ -105,12 +105,12 @@ def _gains(ordinary: _Lengths, toxic: _Lengths, unusual: float):
 
 def _largest(text: bytes, gain) -> list[int]:
     """The `LARGEST` gains among a text's distinct windows."""
-    best = [NOTHING] * LARGEST
+    best: dict[bytes, int] = {}     # windows too, as later blocks may repeat them
     for block in _blocks(text):
-        least = best[-1]
-        found = {w: g for w in block if (g := gain(w)) > least}
-        best = sorted([*best, *found.values()], reverse=True)[:LARGEST]
-    return best
+        least = min(best.values()) if len(best) == LARGEST else NOTHING
+        best |= {w: g for w in block if (g := gain(w)) > least}
+        best = dict(sorted(best.items(), key=lambda found: found[1], reverse=True)[:LARGEST])
+    return [*best.values(), *[NOTHING] * (LARGEST - len(best))]
 
 
 def _probability(gains: np.ndarray, weights: np.ndarray) -> np.ndarray:
