@@ -44,9 +44,11 @@ def test_captures_come_back_whole(spark, tmp_path):
             (6, "u", None), (7, "u", ""), (8, "u", "y" * 300_000), (None, "u", "z")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     warc.write_archives(pages, f"{tmp_path}/archives")
-    found = {int(r.response.record_id.rsplit(":", 1)[1]): r for r in warc.read_captures(spark, f"{tmp_path}/archives").collect()}
-    assert found.keys() == {2, 3, 4, 5, 6, 7, 8}
-    for page_id, _, html in rows[:-1]:
+    captures = warc.read_captures(spark, f"{tmp_path}/archives").collect()
+    page = lambda r: int(fields[1]) if (fields := bytes(r.metadata.content).split()) else None
+    found = {page(r): r for r in captures}
+    assert len(captures) == len(rows) and found.keys() == {2, 3, 4, 5, 6, 7, 8, None}
+    for page_id, _, html in rows:
         r, payload = found[page_id], (html or "").encode()
         assert r.response.payload_bytes == len(payload)
         assert r.response.payload_digest == hashlib.sha256(payload).hexdigest()
@@ -54,3 +56,22 @@ def test_captures_come_back_whole(spark, tmp_path):
         assert bytes(r.response.content) == (b"" if page_id == 5 else payload)
         assert r.request.concurrent_to == r.metadata.concurrent_to == r.response.record_id
     assert found[5].response.refers_to == found[2].response.record_id
+
+
+def test_each_row_is_one_capture_when_page_ids_repeat_or_are_missing(spark, tmp_path):
+    same, other = "<p>" + "x" * 200, "<p>" + "y" * 200
+    rows = [(1, same), (1, same), (1, other), (None, same), (None, other), (None, "short"), (None, None), (2, "short"),
+            (None, "z" * 150), (None, "z" * 150)]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id bigint, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/archives")
+    captures = warc.read_captures(spark, f"{tmp_path}/archives")
+    stored = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.stored_pages(captures).collect()]
+    assert sorted(stored, key=str) == sorted([
+        (1, 203, "response", None), (1, 203, "revisit", 1), (1, 203, "response", None), (None, 203, "revisit", 1),
+        (None, 203, "revisit", 1), (None, 5, "response", None), (None, 0, "response", None), (2, 5, "response", None),
+        (None, 150, "response", None), (None, 150, "revisit", None)], key=str)
+    found = {r.capture_id: r for r in captures.collect()}
+    assert len(found) == len(rows)
+    for r in found.values():
+        if r.response.refers_to:
+            assert found[r.response.refers_to].response.payload_digest == r.response.payload_digest

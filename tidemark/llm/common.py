@@ -37,11 +37,11 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(named(column).cast("binary"), F.lit(b""))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts its
     lineage: later steps survive lost executors without repeating it."""
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import RowWriter, named, read_table
+from tidemark.llm.common import RowWriter, named, read_table, written
 from tidemark.session import new_run_dir
 
 LEAST_SHARED = 100              # smaller payloads are always stored in full
@@ -44,40 +44,46 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Writes gzipped archives of about `ARCHIVE_BYTES` of payload to ``path``.
 
     Of equal payloads of at least `LEAST_SHARED` bytes, the page with the
-    smallest id is a response and the others revisit it.  A null html is an empty
-    payload, a null url an empty address; rows must have distinct ids, and rows
-    without one are left out.  An empty table gives an empty folder.
+    smallest id is a response and the others revisit it.  Each row is a capture
+    with record ids of its own, also if its page id is repeated or null.  The
+    metadata record names the page and, for a revisit, the page revisited.  A
+    null html is an empty payload, a null url an empty address.  An empty table
+    gives an empty folder.
     """
     html = F.coalesce(named(html_col), F.lit(""))
-    rows = pages.filter(named(id_col).isNotNull()).select(
-        named(id_col).alias("id"), F.regexp_replace(F.coalesce(named(url_col), F.lit("")), r"[\r\n]", "").alias("url"),
+    # Written once, so that every later step sees the same row numbers.
+    rows = written(pages.select(
+        F.monotonically_increasing_id().alias("row"), named(id_col).alias("id"),
+        F.regexp_replace(F.coalesce(named(url_col), F.lit("")), r"[\r\n]", "").alias("url"),
         html.alias("html"), F.octet_length(html).cast("long").alias("size"),
-        F.sha2(html.cast("binary"), 256).alias("digest"))
+        F.sha2(html.cast("binary"), 256).alias("digest")), "page-rows", compression="zstd")
+    order = F.struct(F.col("id").isNull().alias("missing"), "id", "row")
     shared = (rows.filter(F.col("size") >= LEAST_SHARED).groupBy("digest")
-              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    # Found among ids and digests alone, so that payloads move only once.
-    revisits = (rows.select("id", "digest").join(shared, "digest").filter(F.col("first") != F.col("id"))
-                .select("id", "first"))
+              .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # Found among ids and digests alone, so that payloads are shuffled only once.
+    revisits = (rows.select("row", "digest").join(shared, "digest").filter(F.col("first.row") != F.col("row"))
+                .select("row", F.col("first.row").alias("first"), F.col("first.id").alias("first_id")))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    rows = rows.repartition(max(1, -(-total // ARCHIVE_BYTES)), "id").join(revisits, "id", "left")
+    rows = rows.repartition(max(1, -(-total // ARCHIVE_BYTES)), "row").join(revisits, "row", "left")
 
     name = lambda kind, i: F.concat(F.lit(f"urn:capture:{kind}:"), i.cast("string"))
+    field = lambda key, value: F.coalesce(F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit(_END)), F.lit(""))
     revisit = F.col("first").isNotNull()
-    response = name("response", F.col("id"))
+    response = name("response", F.col("row"))
     digest = ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
                     F.col("size").cast("string"), F.lit(_END * 2))
     target = ("WARC-Target-URI", F.col("url"))
     together = ("WARC-Concurrent-To", F.concat(F.lit("<"), response, F.lit(">")))
     records = F.array(
-        _record("request", name("request", F.col("id")), [target, together],
+        _record("request", name("request", F.col("row")), [target, together],
                 F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{_END * 2}"))),
         F.when(revisit, _record("revisit", response, [
             target, digest, ("WARC-Profile", F.lit(_REVISIT)),
             ("WARC-Refers-To", F.concat(F.lit("<"), name("response", F.col("first")), F.lit(">")))], head))
         .otherwise(_record("response", response, [target, digest], F.concat(head, F.col("html")))),
-        _record("metadata", name("metadata", F.col("id")), [target, together],
-                F.concat(F.lit("page: "), F.col("id").cast("string"), F.lit(_END))))
+        _record("metadata", name("metadata", F.col("row")), [target, together],
+                F.concat(field("page", F.col("id")), field("revisited-page", F.col("first_id")))))
     (rows.select(F.explode(records).alias("value"))
      .write.text(path, compression="gzip", lineSep=_END * 2))
 
@@ -147,10 +153,13 @@ def warc_job(spark: SparkSession, root: str) -> DataFrame:
     """Archives all pages and tells, from the archives, how each is stored."""
     path = new_run_dir(spark, "page-archives")
     write_archives(read_table(spark, root, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1)
-    captures = read_captures(spark, path, payloads=False)
+    return stored_pages(read_captures(spark, path, payloads=False))
+
+
+def stored_pages(captures: DataFrame) -> DataFrame:
+    """How each capture of a page with a numeric id, or none, is stored; refers_to
+    is the id of the page that a revisit refers to."""
+    page = lambda key: F.regexp_extract(F.col("metadata.content").cast("string"), rf"(?m)^{key}: (-?\d+)", 1).try_cast("long")
     return captures.select(
-        page(F.col("metadata.content").cast("string").substr(F.lit(1), F.octet_length("metadata.content") - 2)
-             ).cast("long").alias("page_id"),
-        "response.payload_bytes", "response.payload_digest", "response.record_type",
-        F.when(F.col("response.refers_to").isNotNull(), page(F.col("response.refers_to"))).cast("long").alias("refers_to"))
+        page("page").alias("page_id"), "response.payload_bytes", "response.payload_digest", "response.record_type",
+        page("revisited-page").alias("refers_to"))
