@@ -1,9 +1,9 @@
 """BPE encoding by speculation and verification, and decoding.
 
 Merging pairs one by one is slow, and mostly unnecessary: taking the longest
-known token at each position nearly always gives the same result.  Those tokens
-are right exactly if every two neighbours would also come out of merging their
-own joined text, which is checked for all new words of a text at once against
+known token at each position often gives the same result.  Those tokens are
+right exactly if every two neighbours would also come out of merging their own
+joined text, which is checked for all new words of many texts at once against
 what is known about each pair.  Only words that fail are merged step by step.
 """
 
@@ -13,17 +13,21 @@ import json
 import os
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordPiece
 
 from tidemark.llm.common import read_table, with_text_result, word_blocks
 
-REMEMBERED = 500_000    # white-space separated words whose ids a task keeps at hand
+REMEMBERED = 700_000    # white-space separated words whose ids a task keeps at hand
+SHORT_TEXT = 1 << 16    # bytes
+LONGEST_GUESS = 100     # letters; longer words are merged exactly at once
+_END, _NONE = "\ue000", "\ue001"    # stand for a word's end and for no token; no word has them
 
 
 class SpeculativeBpe:
@@ -44,16 +48,16 @@ class SpeculativeBpe:
                        for rank, (a, b) in enumerate(merges)}
         self.special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
         self.tokens |= {i: t.encode() for t, i in self.special.items()}
-        self.exact = library.model.tokenize
-        # Length of the longest token that starts with one or two given letters.
-        self.longest: dict[str, int] = {}
-        for token in self.ids:
-            for start in {token[:1], token[:2]}:
-                self.longest[start] = max(self.longest.get(start, 1), len(token.removesuffix(self.end)))
         self.size = max(self.tokens) + 2            # the last value stands for "no token"
+        # Longest match from the left; a word with a letter that is no token, or
+        # with more letters than LONGEST_GUESS, comes back as "no token".
+        marked = {(t.removesuffix(self.end) + _END if self.end and t.endswith(self.end) else t): i for t, i in self.ids.items()}
+        self.greedy = Tokenizer(WordPiece(marked | {_NONE: self.size - 1}, unk_token=_NONE, continuing_subword_prefix="",
+                                          max_input_chars_per_word=LONGEST_GUESS))
+        self.exact = Tokenizer(library.model)
         self.fits: dict[int, bool] = {}             # left * size + right -> they stay apart
-        self.known: dict[bytes, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}         # ids of chunks and of words, as encode() gives them
+        self.words: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The token ids as little-endian unsigned 32-bit numbers."""
@@ -66,10 +70,20 @@ class SpeculativeBpe:
                 new = set(block)
             if new:
                 self._learn(new)
-            ids = chain.from_iterable(map(self.known.__getitem__, block))
-            out.append(np.fromiter(ids, "<u4").tobytes())
+            out.append(b"".join(map(self.known.__getitem__, block)))
         return b"".join(out)
 
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """`encode` for several texts, which meets the new words of all short
+        ones together."""
+        new = set(b" ".join([t for t in texts if len(t) < SHORT_TEXT]).split()).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            return [self.encode(t) for t in texts]
+        if new:
+            self._learn(new)
+        get = self.known.__getitem__
+        return [b"".join(map(get, t.split())) if len(t) < SHORT_TEXT else self.encode(t) for t in texts]
+
     def decode(self, ids: bytes) -> str:
         """The text that the library gives for a definition without decoder:
         the tokens with blanks between them."""
@@ -77,57 +91,64 @@ class SpeculativeBpe:
 
     def _learn(self, chunks: Iterable[bytes]) -> None:
         """Finds the ids of new chunks, all their words together."""
-        parts = {chunk: self._words(chunk.decode()) for chunk in chunks}
+        chunks = list(chunks)
+        words, counts = self._split([c.decode() for c in chunks])
         encoded = self.words
-        words = list({w for found in parts.values() for w in found if isinstance(w, str)}.difference(encoded))
-        encoded.update(zip(words, self._encode_words(words), strict=True))
-        for chunk, found in parts.items():
-            self.known[chunk] = [i for w in found for i in (encoded[w] if isinstance(w, str) else [w])]
-
-    def _words(self, chunk: str) -> list[str | int]:
+        new = [w for w in {*words}.difference(encoded) if isinstance(w, str)]
+        encoded.update(zip(new, self._encode_words(new), strict=True))
+        ids = iter([encoded.get(w, w) for w in words])
+        for chunk, n in zip(chunks, counts, strict=True):
+            self.known[chunk] = next(ids) if n == 1 else b"".join(islice(ids, n))
+
+    def _split(self, chunks: list[str]) -> tuple[list[str | bytes], list[int]]:
+        """The words of all chunks and their number in each chunk.
+
+        Chunks are normalised and split in one call.  Where one of them holds a
+        special token or other white space, halving finds it.
+        """
+        joined = " ".join(chunks)
+        plain = len(joined.split()) == len(chunks) and not any(s in joined for s in self.special)
+        if plain and self.normalizer:
+            joined = self.normalizer.normalize_str(joined)
+        ends = np.cumsum([len(c) + 1 for c in joined.split(" ")])
+        if plain and len(ends) == len(chunks):
+            found = self.splitter.pre_tokenize_str(joined)
+            owner = np.searchsorted(ends, [start for _, (start, _) in found], "right")
+            return [w for w, _ in found], np.bincount(owner, minlength=len(chunks)).tolist()
+        if len(chunks) == 1:
+            words = self._words(chunks[0])
+            return words, [len(words)]
+        half = len(chunks) // 2
+        (words, counts), (more, further) = self._split(chunks[:half]), self._split(chunks[half:])
+        return words + more, counts + further
+
+    def _words(self, chunk: str) -> list[str | bytes]:
         """The chunk's words as the library splits them, and the ids of
         special tokens whose text stands in it."""
         for text, i in self.special.items():
             before, found, after = chunk.partition(text)
             if found:
-                return [*self._words(before), i, *self._words(after)]
+                return [*self._words(before), i.to_bytes(4, "little"), *self._words(after)]
         if self.normalizer:
             chunk = self.normalizer.normalize_str(chunk)
         return [w for w, _ in self.splitter.pre_tokenize_str(chunk)] if chunk else []
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        guesses = [self._greedy(w) for w in words]
-        none = self.size - 1
-        # Every neighbouring pair; each word's end is a pair with "no token".
-        flat = np.fromiter((i for g in guesses for i in (*g, none)), np.int64)
-        pairs = flat[:-1] * self.size + flat[1:] if len(flat) else flat
-        pairs = pairs[flat[:-1] != none] if len(flat) else pairs
-        distinct, places = np.unique(pairs, return_inverse=True)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words: guessed all at once, every two neighbours checked,
+        and merged exactly where two don't fit."""
+        if not words:
+            return []
+        mark, none = _END if self.end else "", self.size - 1
+        ids, owner = _ids_of(self.greedy, [w + mark for w in words])
+        after = np.where(owner[:-1] == owner[1:], ids[1:], none)        # each word's end is a pair with "no token"
+        pairs, places = np.unique(ids * self.size + np.r_[after, none], return_inverse=True)
         fits = self.fits
-        wrong = np.array([not (fits[p] if p in fits else self._stay_apart(p)) for p in distinct.tolist()], bool)
-        owner = np.repeat(np.arange(len(guesses)), [len(g) for g in guesses])
-        for k in np.unique(owner[wrong[places]]).tolist():
-            guesses[k] = [t.id for t in self.exact(words[k])]
-        return guesses
-
-    def _greedy(self, word: str) -> list[int]:
-        """The longest token at each position; letters without one are left out,
-        as the library does."""
-        out, start, end, get = [], 0, len(word), self.ids.get
-        last, longest = word + self.end, self.longest.get
-        while start < end:
-            stop = min(end, start + longest(word[start:start + 2], 1))
-            if stop == end:
-                i = get(last[start:])
-                if i is not None:
-                    out.append(i)
-                    break
-                stop -= end - start > 1
-            while (i := get(word[start:stop] if stop < end else last[start:])) is None and stop > start + 1:
-                stop -= 1
-            if i is not None:
-                out.append(i)
-            start = stop
+        wrong = np.array([not (fits[p] if p in fits else self._stay_apart(p)) for p in pairs.tolist()], bool)
+        failed = np.unique(owner[wrong[places]])
+        out = _per_word(ids, owner, len(words))
+        merged = _ids_of(self.exact, [words[k] for k in failed.tolist()]) if len(failed) else (ids[:0], owner[:0])
+        for k, exact in zip(failed.tolist(), _per_word(*merged, len(failed)), strict=True):
+            out[k] = exact
         return out
 
     def _letters(self, word: str, end: str) -> list[int]:
@@ -136,6 +157,9 @@ class SpeculativeBpe:
 
     def _stay_apart(self, pair: int) -> bool:
         """Whether merging the joined text of both tokens gives just them."""
+        if pair // self.size == self.size - 1:      # a word without a guess
+            self.fits[pair] = False
+            return False
         tokens = [i for i in divmod(pair, self.size) if i != self.size - 1]
         letters = []
         for i in tokens:
@@ -167,6 +191,17 @@ class SpeculativeBpe:
         return [t for t in tokens if t >= 0]
 
 
+def _ids_of(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words, and the word that each belongs to."""
+    found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return np.array(found.ids, np.int64), np.array(found.word_ids, np.int64)
+
+
+def _per_word(ids: np.ndarray, owner: np.ndarray, words: int) -> list[bytes]:
+    data, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(np.bincount(owner, minlength=words))
+    return [data[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
+
 def _definition(tokenizer: str) -> str:
     with open(tokenizer, encoding="utf-8") as file:
         return file.read()
@@ -182,8 +217,8 @@ def with_token_ids(docs: DataFrame, tokenizer: str, name: str = "token_ids",
     Null and empty texts have no ids; repeated rows and other columns stay.
     """
     sent = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer))
-    return with_text_result(docs, name, lambda: SpeculativeBpe(sent.value).encode, "binary",
-                            pa.binary(), text_col, keep_text)
+    return with_text_result(docs, name, lambda: SpeculativeBpe(sent.value).encode_all, "binary",
+                            pa.binary(), text_col, keep_text, together=True)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer: str, name: str = "decoded",

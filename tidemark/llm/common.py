@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,15 +94,21 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id and text are in ``kept``, once each.
 
-    ``kept`` has the columns ``id`` and ``text_key`` (see `text_key`).  Texts
-    move in one shuffle at most; when ``kept`` turns out small, adaptive
-    execution sends it to the texts instead.
+    ``kept`` has the columns ``id`` and ``text_key`` (see `text_key`).  Both are
+    joined as one key that is never null, so texts move in one shuffle and are
+    sorted once, for the join as well as for leaving out repeated rows.
     """
-    key = free_name(docs, "text_key_of_row")
-    keyed = docs.withColumn(key, text_key(text_col))
-    found = keyed.join(kept, named(id_col).eqNullSafe(kept["id"])
-                       & (keyed[key] == kept["text_key"]), "left_semi")
-    return found.dropDuplicates([id_col, key]).drop(key)
+    key, place = free_name(docs, "row_key"), free_name(docs, "row_number")
+
+    def both(row_id: Column, text: Column) -> Column:
+        return F.concat(F.when(row_id.isNull(), "-").otherwise(F.concat(F.lit("+"), row_id.cast("string"))),
+                        F.lit(":"), text.cast("string"))
+
+    keyed = docs.withColumn(key, both(named(id_col), text_key(text_col)))
+    found = keyed.join(kept.select(both(F.col("id"), F.col("text_key")).alias(key)), key, "left_semi")
+    first = F.min(place).over(Window.partitionBy(key))      # without an order, which would sort again
+    return found.withColumn(place, F.monotonically_increasing_id()).withColumn(key, first).filter(
+        F.col(key) == F.col(place)).drop(key, place)
 
 
 def text_key(text_col: str) -> Column:
@@ -112,13 +118,14 @@ def text_key(text_col: str) -> Column:
 
 def with_text_result(df: DataFrame, name: str, make: Callable[[], Callable[[bytes], object]],
                      ddl: str, arrow: pa.DataType, text_col: str = "text",
-                     keep_text: bool = True) -> DataFrame:
+                     keep_text: bool = True, together: bool = False) -> DataFrame:
     """``df`` with a column ``name`` of what a Python function makes of each
     text's UTF-8 bytes (null counts as empty).
 
     ``make`` builds the function once in each task.  Rows pass through in
-    slices, so results of long texts do not pile up.  ``ddl`` and ``arrow``
-    are the result's type for Spark and for Arrow.
+    slices, so results of long texts do not pile up; with ``together`` the
+    function gets a slice's texts as one list.  ``ddl`` and ``arrow`` are the
+    result's type for Spark and for Arrow.
     """
     kept = [f for f in df.schema.fields if keep_text or f.name != text_col]
     at, names = df.columns.index(text_col), [f.name for f in kept] + [name]
@@ -132,7 +139,8 @@ def with_text_result(df: DataFrame, name: str, make: Callable[[], Callable[[byte
                 texts = part.column(at)
                 if texts.type != pa.binary():
                     texts = texts.cast(pa.binary())
-                found = pa.array([function(t or b"") for t in texts.to_pylist()], arrow)
+                texts = [t or b"" for t in texts.to_pylist()]
+                found = pa.array(function(texts) if together else [*map(function, texts)], arrow)
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in places), found], names=names)
 
     result = StructType([*kept, *StructType.fromDDL(f"result {ddl}").fields])

@@ -15,6 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 RATIO = 2               # a form is at least so many times as frequent as its variant
 BLOCK_WORDS = 1 << 16   # words that share a block's index, about
-REMEMBERED = 1_000_000  # distinct words that a task counts before it hands them on
+REMEMBERED = 400_000    # distinct words that a task counts before it hands them on
 
 # Latin-1 letters with A-Z in lower case; everything else is a blank.
 LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 0xC0 else 32 for b in range(256))
@@ -49,11 +50,11 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
         found: Counter[bytes] = Counter()
 
         def handed_on() -> Iterator[pa.RecordBatch]:
-            long = [(w.decode("latin-1"), n) for w, n in found.items() if len(w) >= min_letters]
-            found.clear()
-            for start in range(0, len(long), 50_000):
-                words, counts = zip(*long[start:start + 50_000], strict=True)
+            long = ((w.decode("latin-1"), n) for w, n in found.items() if len(w) >= min_letters)
+            while part := list(islice(long, 50_000)):
+                words, counts = zip(*part, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int64())], schema=schema)
+            found.clear()
 
         for batch in batches:
             for (text,) in rows_of(batch):
