@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable
-from heapq import heapify, heappop, heappush
+from hashlib import sha256
 from itertools import islice, pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.models import WordPiece
+from tokenizers.models import BPE, WordPiece
 
 from tidemark.llm.common import read_table, with_text_result, word_blocks
 
@@ -43,9 +43,6 @@ class SpeculativeBpe:
         self.end = model["end_of_word_suffix"] or ""
         self.ids: dict[str, int] = model["vocab"]
         self.tokens = {i: t.encode() for t, i in self.ids.items()}
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b.removeprefix(model["continuing_subword_prefix"] or "")])
-                       for rank, (a, b) in enumerate(merges)}
         self.special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
         self.tokens |= {i: t.encode() for t, i in self.special.items()}
         self.size = max(self.tokens) + 2            # the last value stands for "no token"
@@ -55,6 +52,9 @@ class SpeculativeBpe:
         self.greedy = Tokenizer(WordPiece(marked | {_NONE: self.size - 1}, unk_token=_NONE, continuing_subword_prefix="",
                                           max_input_chars_per_word=LONGEST_GUESS))
         self.exact = Tokenizer(library.model)
+        # The same merges within a word, where no letter is the last.
+        prefix = {k: model[k] for k in ["continuing_subword_prefix"] if model[k]}
+        self.inside = Tokenizer(BPE(self.ids, [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]], **prefix))
         self.fits: dict[int, bool] = {}             # left * size + right -> they stay apart
         self.known: dict[bytes, bytes] = {}         # ids of chunks and of words, as encode() gives them
         self.words: dict[str, bytes] = {}
@@ -142,8 +142,9 @@ class SpeculativeBpe:
         ids, owner = _ids_of(self.greedy, [w + mark for w in words])
         after = np.where(owner[:-1] == owner[1:], ids[1:], none)        # each word's end is a pair with "no token"
         pairs, places = np.unique(ids * self.size + np.r_[after, none], return_inverse=True)
-        fits = self.fits
-        wrong = np.array([not (fits[p] if p in fits else self._stay_apart(p)) for p in pairs.tolist()], bool)
+        pairs = pairs.tolist()
+        self._check([p for p in pairs if p not in self.fits])
+        wrong = np.array([not self.fits[p] for p in pairs], bool)
         failed = np.unique(owner[wrong[places]])
         out = _per_word(ids, owner, len(words))
         merged = _ids_of(self.exact, [words[k] for k in failed.tolist()]) if len(failed) else (ids[:0], owner[:0])
@@ -151,44 +152,23 @@ class SpeculativeBpe:
             out[k] = exact
         return out
 
-    def _letters(self, word: str, end: str) -> list[int]:
-        letters = [*word[:-1], word[-1] + end] if word else []
-        return [i for x in letters if (i := self.ids.get(x)) is not None]
-
-    def _stay_apart(self, pair: int) -> bool:
-        """Whether merging the joined text of both tokens gives just them."""
-        if pair // self.size == self.size - 1:      # a word without a guess
-            self.fits[pair] = False
-            return False
-        tokens = [i for i in divmod(pair, self.size) if i != self.size - 1]
-        letters = []
-        for i in tokens:
-            text = self.tokens[i].decode()
-            last = self.end if self.end and text.endswith(self.end) else ""
-            letters += self._letters(text.removesuffix(last), last)
-        self.fits[pair] = self._merge(letters) == tokens
-        return self.fits[pair]
-
-    def _merge(self, tokens: list[int]) -> list[int]:
-        """Exact BPE: merges the pair of lowest rank, leftmost first, until no
-        pair can be merged."""
-        after, before = [*range(1, len(tokens)), -1], [*range(-1, len(tokens) - 1)]
-        tokens, merges = list(tokens), self.merges
-        open_ = [(m[0], k, m[1], tokens[k], tokens[k + 1]) for k in range(len(tokens) - 1)
-                 if (m := merges.get((tokens[k], tokens[k + 1])))]
-        heapify(open_)
-        while open_:
-            _, k, merged, left, right = heappop(open_)
-            n = after[k]
-            if tokens[k] != left or n < 0 or tokens[n] != right:
-                continue        # one of the two has been merged since
-            tokens[k], tokens[n], after[k] = merged, -1, after[n]
-            if after[n] >= 0:
-                before[after[n]] = k
-            for a, b in ((before[k], k), (k, after[k])):
-                if a >= 0 and b >= 0 and (m := merges.get((tokens[a], tokens[b]))):
-                    heappush(open_, (m[0], a, m[1], tokens[a], tokens[b]))
-        return [t for t in tokens if t >= 0]
+    def _check(self, pairs: list[int]) -> None:
+        """Finds whether merging the joined text of two tokens gives just them."""
+        none, end = self.size - 1, self.end
+        inside, last = [], []
+        for pair in pairs:
+            left, right = divmod(pair, self.size)
+            if left == none:                    # a word without a guess
+                self.fits[pair] = False
+                continue
+            tokens = [left] if right == none else [left, right]
+            text = b"".join(self.tokens[i] for i in tokens).decode()
+            ends = right == none or bool(end) and text.endswith(end)
+            (last if ends else inside).append((pair, text.removesuffix(end), np.array(tokens, "<u4").tobytes()))
+        for tokenizer, found in ((self.inside, inside), (self.exact, last)):
+            if found:
+                merged = _per_word(*_ids_of(tokenizer, [text for _, text, _ in found]), len(found))
+                self.fits.update((pair, ids == tokens) for (pair, _, tokens), ids in zip(found, merged, strict=True))
 
 
 def _ids_of(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -231,12 +211,19 @@ def with_decoded_text(docs: DataFrame, tokenizer: str, name: str = "decoded",
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Each document's doc_id, n_tokens, token_ids, ids_sha256 and, for what the
-    ids decode to, decoded_sha256."""
-    coded = with_token_ids(docs.select("doc_id", "text"), tokenizer, keep_text=False)
-    return with_decoded_text(coded, tokenizer).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    ids decode to, decoded_sha256.  Both ways take one pass over the texts."""
+    sent = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer))
+
+    def make():
+        coder = SpeculativeBpe(sent.value)
+        return lambda texts: [{"token_ids": ids, "decoded_sha256": sha256(coder.decode(ids).encode()).hexdigest()}
+                              for ids in coder.encode_all(texts)]
+
+    fields = pa.struct([("token_ids", pa.binary()), ("decoded_sha256", pa.string())])
+    coded = with_text_result(docs.select("doc_id", "text"), "coded", make, "struct<token_ids binary, decoded_sha256 string>",
+                             fields, keep_text=False, together=True).select("doc_id", "coded.*")
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+                        F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def bpe_job(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

@@ -95,10 +95,17 @@ class ToxicityModel:
 
 def _gains(ordinary: _Lengths, toxic: _Lengths, unusual: float):
     """A function from a window to the bytes that the toxic dictionary saves."""
-    @lru_cache(REMEMBERED)
+    known: dict[bytes, int] = {}
+
     def gain(word: bytes) -> int:
-        plain = ordinary(word)
-        return plain - toxic(word) if plain >= unusual * (3 * len(word) + 6) else NOTHING
+        found = known.get(word)
+        if found is None:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            plain = ordinary(word)
+            found = plain - toxic(word) if plain >= unusual * (3 * len(word) + 6) else NOTHING
+            known[word] = found
+        return found
 
     return gain
 
