@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem",
           "events", "documents", "embeddings", "products", "members",
-          "member_updates", "web_events", "access_log"]
+          "member_updates", "web_events", "access_log", "checkout_events"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -21,7 +21,8 @@ from tidemark.sources.versioned import write_version
 _MODULES = ["tidemark.plans.web_events", "tidemark.plans.shop_events",
             "tidemark.plans.sessions", "tidemark.plans.members",
             "tidemark.plans.access_log", "tidemark.plans.orders", "tidemark.plans.events",
-            "tidemark.plans.documents", "tidemark.streaming.web_events",
+            "tidemark.plans.documents", "tidemark.plans.checkout",
+            "tidemark.plans.recommendations", "tidemark.streaming.web_events",
             "tidemark.streaming.access_log", "tidemark.streaming.events",
             "tidemark.streaming.members"]
 

@@ -27,6 +27,8 @@ SCHEMAS: dict[str, str] = {
                    "product_id BIGINT, amount DOUBLE, currency STRING, "
                    "order_ref STRING, props STRING, tags ARRAY<STRING>"),
     "access_log": "line_no BIGINT, server STRING, line STRING",
+    "checkout_events": ("event_id BIGINT, event_time TIMESTAMP_NTZ, anon_id STRING, "
+                        "event_type STRING, page STRING, props STRING"),
     # order star schema
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
