@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import members as m
-from tidemark.plans import sessions as s
 from tidemark.plans import web_events as w
 from tidemark.sources.access_log import PARSED_REQUESTS_SQL
 from tidemark.sources.tables import schema_of
@@ -59,18 +58,18 @@ def staged(files: list[str], src: str, upto: int) -> None:
 
 @pytest.fixture(scope="module")
 def web_stream(spark, sf001, tmp_path_factory):
-    """All four web-event outputs, streamed with one restart half-way."""
+    """All three web-event outputs, streamed with one restart half-way."""
     base = tmp_path_factory.mktemp("web")
     files = split_in_order(f"{sf001}/web_events.parquet", str(base / "all"))
     src = str(base / "src")
     job = WebEventStream(spark, src, str(base / "out"),
-                         ("clean", "hourly", "member_totals", "sessions"),
+                         ("clean", "hourly", "member_totals"),
                          max_files_per_trigger=1)
     staged(files, src, 2)
     job.run()
     staged(files, src, N_FILES)
     job = WebEventStream(spark, src, str(base / "out"),
-                         ("clean", "hourly", "member_totals", "sessions"),
+                         ("clean", "hourly", "member_totals"),
                          max_files_per_trigger=1)
     job.run()
     return job
@@ -90,21 +89,6 @@ def test_stream_member_totals(web_stream, sf001):
                 "WITH " + w.VALID_EVENTS_SQL + MEMBER_TOTALS_SQL_TAIL, sf001)
 
 
-def test_closed_sessions_are_final(web_stream):
-    closed = web_stream.closed_sessions()
-    latest = web_stream.clean_table().agg({"received_time": "max"}).first()[0]
-    rows = closed.collect()
-    assert rows, "the month has sessions older than a week"
-    assert all(r.session_end < latest for r in rows)
-    assert closed.count() < web_stream.sessions().count()
-
-
-def test_stream_sessions_equal_batch_sessions(web_stream, spark, sf001):
-    got = normalise([tuple(r) for r in web_stream.sessions().collect()])
-    batch = s.visitor_sessions_job(spark, sf001).drop("first_referrer")
-    assert got == normalise([tuple(r) for r in batch.collect()])
-
-
 def test_stream_access_status_minutes(spark, sf001, tmp_path):
     files = split_in_order(f"{sf001}/access_log.parquet", str(tmp_path))
     src = str(tmp_path / "src")
@@ -167,38 +151,6 @@ def test_stream_member_upserts_equal_batch(spark, request, scale, tmp_path):
     assert_same(job.member_table(), m.APPLY_MEMBER_CHANGES_SQL, root)
 
 
-def test_late_event_merges_sessions_across_batches(spark, tmp_path):
-    # Made-up events: two sessions an hour apart, then a late event between them.
-    import datetime as dt
-    import pyarrow as pa
-    from tidemark.sources.tables import schema_of
-    t0 = dt.datetime(2026, 3, 10, 10, 0)
-
-    def event(i, minutes, received_minutes, page):
-        return {"event_id": i, "event_time": t0 + dt.timedelta(minutes=minutes),
-                "received_time": t0 + dt.timedelta(minutes=received_minutes),
-                "member_id": None, "anon_id": "c-000000000001", "device": "web",
-                "event_type": "view", "page": page, "referrer": None, "product_id": None,
-                "amount": None, "currency": None, "order_ref": None, "props": None,
-                "tags": None}
-
-    src = tmp_path / "src"
-    src.mkdir()
-    arrow_schema = spark.createDataFrame([], schema_of("web_events")).toArrow().schema
-    first = [event(1, 0, 1, "/a"), event(2, 60, 61, "/b")]
-    pq.write_table(pa.Table.from_pylist(first, arrow_schema), src / "part-0.parquet")
-    job = WebEventStream(spark, str(src), str(tmp_path / "out"), ("sessions",), 1)
-    job.run()
-    assert job.sessions().count() == 2
-    late = [event(3, 30, 90, "/c")]   # 30 minutes from both: bridges them
-    pq.write_table(pa.Table.from_pylist(late, arrow_schema), src / "part-1.parquet")
-    os.utime(src / "part-1.parquet", (2_000_000_000, 2_000_000_000))
-    job.run()
-    rows = job.sessions().collect()
-    assert [(r.session_start, r.session_end, r.n_events, r.n_pages) for r in rows] == [
-        (t0, t0 + dt.timedelta(minutes=60), 3, 3)]
-
-
 def test_always_on_query_processes_new_files(spark, sf001, tmp_path):
     files = split_in_order(f"{sf001}/access_log.parquet", str(tmp_path))
     src = str(tmp_path / "src")
@@ -247,19 +199,17 @@ def test_stream_outputs_on_odd_rows(spark, odd, tmp_path):
     files = split_in_order(f"{odd}/web_events.parquet", str(tmp_path / "all"),
                            sort_by="received_time")
     src = str(tmp_path / "src")
-    outputs = ("clean", "hourly", "member_totals", "sessions")
+    outputs = ("clean", "hourly", "member_totals")
     staged(files, src, 3)
     WebEventStream(spark, src, str(tmp_path / "out"), outputs, 1).run()
     staged(files, src, N_FILES)
     job = WebEventStream(spark, src, str(tmp_path / "out"), outputs, 1)
     job.run()
     from tidemark.streaming.web_events import (STREAM_HOURLY_EVENT_COUNTS_SQL,
-                                               STREAM_MEMBER_TOTALS_SQL,
-                                               STREAM_VISITOR_SESSIONS_SQL)
+                                               STREAM_MEMBER_TOTALS_SQL)
     assert_same(job.clean_table(), w.INGEST_WEB_EVENTS_SQL, odd)
     assert_same(job.hourly_counts(include_open=True), STREAM_HOURLY_EVENT_COUNTS_SQL, odd)
     assert_same(job.member_totals(), STREAM_MEMBER_TOTALS_SQL, odd)
-    assert_same(job.sessions(), STREAM_VISITOR_SESSIONS_SQL, odd)
 
 
 def test_closed_hours_are_emitted_once_and_stay(spark, tmp_path):

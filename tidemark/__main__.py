@@ -24,7 +24,7 @@ _MODULES = ["tidemark.plans.web_events", "tidemark.plans.shop_events",
             "tidemark.plans.documents", "tidemark.plans.checkout",
             "tidemark.plans.recommendations", "tidemark.streaming.web_events",
             "tidemark.streaming.access_log", "tidemark.streaming.events",
-            "tidemark.streaming.members"]
+            "tidemark.streaming.members", "tidemark.streaming.visitors"]
 
 
 def find_job(name: str):

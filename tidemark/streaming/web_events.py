@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.money import cents
 from tidemark.operators.dedup import first_copy
-from tidemark.plans import sessions as batch_sessions
-from tidemark.plans.web_events import (CLEAN_COLUMNS, MAX_EARLY_DAYS, VALID_EVENTS_SQL,
+from tidemark.plans.web_events import (CLEAN_COLUMNS, VALID_EVENTS_SQL,
                                        normalise_columns, reject_reason)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import schema_of
@@ -69,8 +68,8 @@ class WebEventStream:
     """One streaming query over the raw events feeding several outputs.
 
     ``outputs`` names what to maintain: 'clean' (clean and quarantine
-    tables), 'hourly' (hourly counts of events at most two hours late),
-    'member_totals' and 'sessions'.  ``redelivery_days`` is how long after an
+    tables), 'hourly' (hourly counts of events at most two hours late) and
+    'member_totals'.  ``redelivery_days`` is how long after an
     event's first copy others may arrive; None: any time.
     """
 
@@ -86,7 +85,7 @@ class WebEventStream:
         self.max_files = max_files_per_trigger
         self.paths = {name: os.path.join(out_dir, name) for name in
                       ("seen", "clean", "quarantine", "superseded", "hourly_rows", "hourly", "hourly_progress",
-                       "member_deltas", "member_totals", "sessions", "retired",
+                       "member_deltas", "member_totals",
                        "_checkpoint")}
 
     # -- micro-batch step -------------------------------------------------
@@ -99,10 +98,9 @@ class WebEventStream:
                                    F.col("event_type"))
             tagged = new.withColumn("reason", reason)
             kept_valid = normalise_columns(tagged.filter(F.col("reason").isNull()))
-            if "clean" in self.outputs or "sessions" in self.outputs:
+            if "clean" in self.outputs:
                 self._write(kept_valid.select(*CLEAN_COLUMNS), "clean", batch_id, attempt,
                             ["event_date"])
-            if "clean" in self.outputs:
                 self._write(tagged.filter(F.col("reason").isNotNull())
                             .select("event_id", "reason", "event_time", "received_time",
                                     "event_type"), "quarantine", batch_id, attempt)
@@ -117,8 +115,6 @@ class WebEventStream:
                 self._hourly(kept_valid.select(*CLEAN_COLUMNS), batch, batch_id, attempt)
             if "member_totals" in self.outputs:
                 self._member_deltas(valid, batch_id, attempt)
-            if "sessions" in self.outputs:
-                self._sessions(valid, batch_id, attempt)
             self._write(new.select("event_id", "received_time",
                                    F.to_date("received_time").alias("received_date")),
                         "seen", batch_id, attempt, ["received_date"])
@@ -211,61 +207,6 @@ class WebEventStream:
         return (t.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1)
                 .drop("_r", "batch_id"))
 
-    # -- sessions ---------------------------------------------------------
-    def _sessions(self, valid: DataFrame, batch_id: int, attempt: str) -> None:
-        """Update the sessions the batch's events can change.
-
-        A new event at time t can only extend or merge sessions that come
-        within the gap of t.  Per visitor, the span covering its new events
-        and those sessions is re-sessionized from the stored events in that
-        span; the new sessions are written and the sessions they replace
-        are retired.  Work per batch follows the batch, not the history.
-        """
-        gap = F.expr(f"INTERVAL {batch_sessions.SESSION_GAP_MINUTES} MINUTES")
-        new_span = valid.groupBy("anon_id").agg(F.min("event_time").alias("_lo"),
-                                               F.max("event_time").alias("_hi"))
-        current = self._current_sessions(batch_id).join(new_span, "anon_id", "left_semi")
-        new_times = valid.select(F.col("anon_id").alias("_a"), F.col("event_time").alias("_t"))
-        touched = (current.join(new_times, (current.anon_id == F.col("_a"))
-                                & (F.col("_t") >= current.session_start - gap)
-                                & (F.col("_t") <= current.session_end + gap), "left_semi"))
-        spans = (touched.select("anon_id", F.col("session_start").alias("_lo"),
-                                F.col("session_end").alias("_hi"))
-                 .unionByName(new_span)
-                 .groupBy("anon_id").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
-        stored = (self._clean_rows().filter(F.col("batch_id") < batch_id)
-                  .select(*CLEAN_COLUMNS[:-1], "event_date"))
-        in_span = (stored.join(spans.select(F.col("anon_id").alias("_s_anon"),
-                                            F.to_date("_lo").alias("_dlo"),
-                                            F.to_date("_hi").alias("_dhi"), "_lo", "_hi"),
-                               (stored.anon_id == F.col("_s_anon"))
-                               & stored.event_date.between(F.col("_dlo"), F.col("_dhi"))
-                               & stored.event_time.between(F.col("_lo"), F.col("_hi")))
-                   .select(*CLEAN_COLUMNS[:-1]))
-        events = in_span.unionByName(valid.select(*CLEAN_COLUMNS[:-1]))
-        sess = batch_sessions.sessions_from_events(batch_sessions.sessionized_events(events))
-        # Every live session overlapping a span is rebuilt from the span's
-        # events, so all of them are retired (not only those touched).
-        replaced = (current.join(spans.select(F.col("anon_id").alias("_s_anon"), "_lo", "_hi"),
-                                 (current.anon_id == F.col("_s_anon"))
-                                 & (current.session_start <= F.col("_hi"))
-                                 & (current.session_end >= F.col("_lo")), "left_semi"))
-        self._write(sess.select(*SESSION_COLUMNS), "sessions", batch_id, attempt)
-        self._write(replaced.select("anon_id", "session_start"), "retired", batch_id, attempt)
-
-    def _current_sessions(self, before_batch: int | None = None) -> DataFrame:
-        """Sessions not retired by a later batch."""
-        s = self._committed("sessions", _SESSION_DDL)
-        r = self._committed("retired", "anon_id STRING, session_start TIMESTAMP_NTZ")
-        if before_batch is not None:
-            s = s.filter(F.col("batch_id") < before_batch)
-            r = r.filter(F.col("batch_id") < before_batch)
-        r = r.select(F.col("anon_id").alias("_ra"), F.col("session_start").alias("_rs"),
-                     F.col("batch_id").alias("_rb"))
-        live = s.join(r, (s.anon_id == r._ra) & (s.session_start == r._rs)
-                      & (r._rb > s.batch_id), "left_anti")
-        return live.select(*SESSION_COLUMNS)
-
     # -- running ----------------------------------------------------------
     def run(self) -> None:
         """Process all files available now (resuming from the checkpoint)."""
@@ -316,23 +257,6 @@ class WebEventStream:
                         F.coalesce("net_cents", F.lit(0)).cast("bigint").alias("net_cents"),
                         "first_event_time", "last_event_time")
 
-    def sessions(self) -> DataFrame:
-        """All current sessions, open ones included."""
-        return self._current_sessions()
-
-    def closed_sessions(self) -> DataFrame:
-        """Sessions no valid event can still extend: an event is valid up
-        to 7 days after its time, so a session is closed once the stream
-        has received events past its end plus the gap plus those 7 days."""
-        seen = self._committed("seen", _SEEN_DDL, ["received_date"])
-        upto = seen.agg(F.max("received_time")).first()[0]
-        sessions = self._current_sessions()
-        if upto is None:
-            return sessions.limit(0)
-        reach = F.expr(f"INTERVAL {batch_sessions.SESSION_GAP_MINUTES} MINUTES") + F.expr(
-            f"INTERVAL {MAX_EARLY_DAYS} DAYS")
-        return sessions.filter(F.col("session_end") + reach < F.lit(upto))
-
 
 def _clean_schema() -> StructType:
     return schema_of("web_events").add("event_date", "date")
@@ -345,10 +269,6 @@ _HOURLY_DDL = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, event_type
                "n_events BIGINT, n_visitors BIGINT")
 _DELTA_DDL = ("member_id BIGINT, n_events BIGINT, n_purchases BIGINT, net_cents BIGINT, "
               "first_event_time TIMESTAMP_NTZ, last_event_time TIMESTAMP_NTZ")
-SESSION_COLUMNS = ["anon_id", "session_start", "session_end", "n_events", "n_pages",
-                   "member_id"]
-_SESSION_DDL = ("anon_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
-                "n_events BIGINT, n_pages BIGINT, member_id BIGINT")
 
 
 # ------------------------------------------------------------ job entries --
@@ -377,13 +297,6 @@ def stream_member_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return job.member_totals()
 
 
-def stream_visitor_sessions_job(spark: SparkSession, root: str) -> DataFrame:
-    job = WebEventStream(spark, f"{root}/web_events.parquet",
-                         new_run_dir(spark, "stream_visitor_sessions"), ("sessions",))
-    job.run()
-    return job.sessions()
-
-
 HOURLY_EVENT_COUNTS_STREAM_SQL_TAIL = f"""
 SELECT date_trunc('hour', event_time) AS window_start,
        date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end, event_type,
@@ -404,5 +317,3 @@ FROM valid WHERE member_id IS NOT NULL GROUP BY 1"""
 
 STREAM_HOURLY_EVENT_COUNTS_SQL = "WITH " + VALID_EVENTS_SQL + HOURLY_EVENT_COUNTS_STREAM_SQL_TAIL
 STREAM_MEMBER_TOTALS_SQL = "WITH " + VALID_EVENTS_SQL + MEMBER_TOTALS_SQL_TAIL
-STREAM_VISITOR_SESSIONS_SQL = ("WITH " + VALID_EVENTS_SQL + batch_sessions.SESSIONS_SQL + """
-SELECT anon_id, session_start, session_end, n_events, n_pages, member_id FROM sessions""")
