@@ -75,3 +75,10 @@ def test_each_row_is_one_capture_when_page_ids_repeat_or_are_missing(spark, tmp_
     for r in found.values():
         if r.response.refers_to:
             assert found[r.response.refers_to].response.payload_digest == r.response.payload_digest
+
+
+def test_long_blanks_have_the_same_ids():
+    words, _ = packing.encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for text in ["a" + " " * 9 + "b", " " * 7 + "b", "x\n\n\n\n\ny", "x \t\n", " " * 20, "a" + " " * 5 + "\n" + "b c    d", ""]:
+        assert packing.token_ids(words, text, longest_blank=4) == words.encode_ordinary(text)
+    assert words.decode(packing.token_ids(words, "a" + " " * 5_000_000 + "b")) == "a" + " " * 5_000_000 + "b"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql.types import LongType
 from tidemark.llm.common import RowWriter, named, read_table, rows_of, text_bytes
 
 ROW_TOKENS = 2048
+LONGEST_BLANK = 100_000     # characters of white space that the splitter takes at once
 POOL_TOKENS = 4_000_000     # packed together; a row is left partly empty at most at a pool's end
 # How the vocabulary's words are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,6 +84,19 @@ def encoding(ranks_file: str) -> tuple[tiktoken.Encoding, int]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), max(ranks.values()) + 1
 
 
+def token_ids(words: tiktoken.Encoding, text: str, longest_blank: int = LONGEST_BLANK) -> list[int]:
+    """The ids of a text.  Very long runs of white space would exhaust the
+    splitter's stack; they are one word but for a last blank before a letter,
+    and go to the merges directly."""
+    ids, start = [], 0
+    for run in re.finditer(rf"\s{{{longest_blank},}}", text):
+        end = run.end() - (run.end() < len(text))
+        ids += words.encode_ordinary(text[start:run.start()])
+        ids += words._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + words.encode_ordinary(text[start:])
+
+
 def packed_rows(docs: DataFrame, ranks_file: str, row_tokens: int = ROW_TOKENS, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """All documents' tokens in rows of ``row_tokens`` ids.
@@ -112,7 +127,7 @@ def packed_rows(docs: DataFrame, ranks_file: str, row_tokens: int = ROW_TOKENS,
         out, pool, held = RowWriter(schema, max_rows=1024), [], 0
         for batch in batches:
             for doc, text in rows_of(batch):
-                ids = np.array([*words.encode_ordinary(text.decode("utf-8", "replace")), end], "<u4")
+                ids = np.array([*token_ids(words, text.decode("utf-8", "replace")), end], "<u4")
                 pool += [(doc, k, ids[k:k + row_tokens]) for k in range(0, len(ids), row_tokens)]
                 held += len(ids)
                 if held >= POOL_TOKENS:
