@@ -1,8 +1,9 @@
 """Conversations and web archives: exact round trips of small made-up rows."""
 
 import hashlib
+import os
 
-from tidemark.llm import chat, warc
+from tidemark.llm import chat, packing, warc
 
 
 def test_control_strings_survive():
