@@ -1,7 +1,10 @@
 """Conversations and web archives: exact round trips of small made-up rows."""
 
+import gzip
 import hashlib
 import os
+import re
+from pathlib import Path
 
 from tidemark.llm import chat, packing, warc
 
@@ -59,6 +62,22 @@ def test_captures_come_back_whole(spark, tmp_path):
     assert found[5].response.refers_to == found[2].response.record_id
 
 
+def test_records_have_all_mandatory_headers_and_ids_of_their_own(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "http://a.example/", "<p>" + "x" * 150) for k in range(4)], "page_id bigint, url string, html string")
+    ids = []
+    for run in "ab":
+        warc.write_archives(pages, f"{tmp_path}/{run}")
+        archives = b"".join(gzip.decompress(f.read_bytes()) for f in Path(tmp_path, run).glob("part-*"))
+        records = archives.split(b"WARC/1.1\r\n")[1:]
+        assert len(records) == 12
+        for record in records:
+            headers = dict(re.findall(r"([\w-]+): (.*)", record.decode().split("\r\n\r\n")[0].replace("\r", "")))
+            assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length", "Content-Type"} <= headers.keys()
+            assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["WARC-Date"])
+            ids.append(headers["WARC-Record-ID"])
+    assert len(set(ids)) == 24
+
+
 def test_each_row_is_one_capture_when_page_ids_repeat_or_are_missing(spark, tmp_path):
     same, other = "<p>" + "x" * 200, "<p>" + "y" * 200
     rows = [(1, same), (1, same), (1, other), (None, same), (None, other), (None, "short"), (None, None), (2, "short"),

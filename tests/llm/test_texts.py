@@ -81,7 +81,7 @@ def decontamination_words(text):
 
 
 def test_license_notices_are_found_where_they_stand(spark):
-    apache = license_scan.NOTICES["Apache-2.0"]
+    apache = license_scan.NOTICES["Apache-2.0"][0]
     rows = [(1, f"some words. {apache}. the end", None, None), (2, f"{apache}\n{apache}", None, None),
             (3, "Licensed under CC BY-NC 4.0.", None, None), (4, "the version of the license", None, None),
             (5, None, None, None), (6, "under the sun " * 5_000 + apache.upper(), None, None)]
@@ -92,6 +92,59 @@ def test_license_notices_are_found_where_they_stand(spark):
     assert license_scan.align(b"a x b c".split(), b"a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
 
 
+# Headers as source files carry them, and how full license texts begin.
+HEADERS = {
+    "GPL-2.0": """ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.""",
+    "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "LGPL-2.1": """// This library is free software; you can redistribute it and/or modify it under
+// the terms of the GNU Lesser General Public License as published by the Free Software Foundation;
+// either version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright (C) 2007",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007",
+    "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+    "ISC": """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Apache-2.0": "                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:""",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated",
+}
+
+
+def test_headers_and_full_texts_are_recognised():
+    search = license_scan.NoticeSearch(license_scan.NOTICES)
+    for license, text in HEADERS.items():
+        assert [n["license"] for n in search(f"int x; {text} and so on".encode())] == [license]
+    together = "\n\nsome code\n\n".join(HEADERS.values())
+    assert [n["license"] for n in search(together.encode())] == list(HEADERS)
+    assert search(b"the terms of the license are at your option, provided that this software is free") == []
+
+
+def test_damaged_notices_are_found_as_by_alignment_everywhere():
+    draw, template = random.Random(8), license_scan.NOTICES["BSD"]
+    search = license_scan.NoticeSearch({"BSD": template})
+    words = [w.encode() for w in template.lower().replace(",", "").split()]
+    for damage in range(9):
+        for _ in range(20):
+            text = [w for w in words]
+            for _ in range(damage):
+                k = draw.randrange(len(text))
+                text[k:k + 1] = draw.choice([[], [b"other"], [text[k], b"other"]])
+            text = [b"before"] * 30 + text + [b"after"] * 30
+            slack = int(license_scan.SLACK * len(words)) + 1
+            best = max(len(license_scan.align(text[max(0, k - slack):k + len(words) + slack], words)) for k in range(len(text)))
+            found = search(b" ".join(text))
+            assert bool(found) == (best >= license_scan.COVERAGE * len(words))
+
+
 def test_lattice_sums_all_segmentations():
     lattice = lattice_lm.Lattice({"▁": 1, "▁a": 2, "a": 3, "ab": 4, "b": 5, "▁ab": 1})
     total = 16

@@ -1,6 +1,6 @@
 """Finds license notices in documents by patience alignment with templates.
 
-Where a text has two neighbouring words of a template, the stretch around them
+Where a text has enough neighbouring words of a template, the stretch around them
 is aligned with it: words that occur once in both are anchors, the longest
 increasing run of anchors is kept, and the gaps between them are aligned in the
 same way.  The share of template words that find their place is the coverage.
@@ -8,8 +8,9 @@ same way.  The share of template words that find their place is the coverage.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,57 @@ from tidemark.llm.common import read_table, with_text_result, word_blocks
 COVERAGE = 0.8
 SLACK = 0.25        # words that may be inserted, as a share of the template
 
-# The opening words of common notices, from the licenses' own public texts.
+# Common notices and the titles of full license texts, from the licenses' own public texts.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version",
+        "GNU Affero General Public License Version 3, 19 November 2007"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004"),
     "BSD": "Redistribution and use in source and binary forms, with or without modification, "
            "are permitted provided that the following conditions are met",
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+               "software and accompanying documentation covered by this license",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License - v 2.0"),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or "
+        "(at your option) any later version",
+        "GNU General Public License Version 2, June 1991"),
+    "GPL-3.0": (
+        "licensed under the GNU General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version",
+        "GNU General Public License Version 3, 29 June 2007"),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version",
+        "GNU Lesser General Public License Version 2.1, February 1999"),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version",
+        "GNU Lesser General Public License Version 3, 29 June 2007"),
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "MIT-reference": "Released under the MIT License",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0"),
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+            "be held liable for any damages arising from the use of this software",
 }
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -78,9 +119,10 @@ def _longest_run(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class NoticeSearch:
     """Finds templates in a text's words."""
 
-    def __init__(self, notices: dict[str, str], coverage: float = COVERAGE):
+    def __init__(self, notices: dict[str, str | tuple[str, ...]], coverage: float = COVERAGE):
         self.coverage = coverage
-        self.templates = {n: t.encode().translate(_WORD_BYTES).split() for n, t in notices.items()}
+        self.templates = {(n, k): t.encode().translate(_WORD_BYTES).split() for n, texts in notices.items()
+                          for k, t in enumerate([texts] if isinstance(texts, str) else texts)}
         self.seeds = defaultdict(list)
         for name, words in self.templates.items():
             for k, pair in enumerate(zip(words, words[1:])):
@@ -99,20 +141,37 @@ class NoticeSearch:
         return self._strongest(best)
 
     def _search(self, words: list[bytes], passed: int, found: list[dict]) -> None:
-        for at in [k for k, pair in enumerate(zip(words, words[1:])) if pair in self.seeds]:
-            for name, k in self.seeds[words[at], words[at + 1]]:
-                template = self.templates[name]
-                slack = int(SLACK * len(template)) + 1
-                start = max(0, at - k - slack)
-                pairs = align(words[start:at - k + len(template) + slack], template)
+        """Aligns templates where enough of their neighbouring words would put them.
+
+        Of a notice's n words, (1 - coverage) * n may be missing and `SLACK` * n
+        others stand between them.  Each such word parts at most one pair of
+        neighbours, so the other pairs are there and place the template alike.
+        """
+        places = defaultdict(Counter)
+        for at, pair in enumerate(zip(words, words[1:])):
+            for name, k in self.seeds.get(pair, ()):
+                places[name][at - k] += 1
+        for name, hits in places.items():
+            template = self.templates[name]
+            slack = int(SLACK * len(template)) + 1
+            missing = int((1 - self.coverage) * len(template)) + 1
+            starts = sorted(hits)
+            before = [0, *accumulate(hits[s] for s in starts)]
+            for at in starts:
+                near = before[bisect_right(starts, at + slack + missing)] - before[bisect_left(starts, at - slack - missing)]
+                if near < len(template) - 1 - slack - 2 * missing:
+                    continue
+                start = max(0, at - slack)
+                pairs = align(words[start:max(0, at + len(template) + slack)], template)
                 if len(pairs) >= self.coverage * len(template):
-                    found.append({"license": name, "start": passed + start + pairs[0][0],
-                                  "end": passed + start + pairs[-1][0] + 1, "coverage": len(pairs) / len(template)})
+                    found.append({"license": name[0], "start": passed + start + pairs[0][0],
+                                  "end": passed + start + pairs[-1][0] + 1, "coverage": len(pairs) / len(template),
+                                  "length": len(template)})
 
     def _strongest(self, found: list[dict]) -> list[dict]:
         """Of notices that share words, the best covered; then the longest template."""
         kept: list[dict] = []
-        rank = lambda f: (f["coverage"], len(self.templates[f["license"]]))
+        rank = lambda f: (f["coverage"], f["length"])
         for f in sorted(found, key=lambda f: (f["start"], f["end"])):
             if kept and f["start"] < kept[-1]["end"]:
                 if rank(f) > rank(kept[-1]):
@@ -122,12 +181,12 @@ class NoticeSearch:
         return kept
 
 
-def with_notices(docs: DataFrame, notices: dict[str, str] | None = None, name: str = "notices",
+def with_notices(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, name: str = "notices",
                  text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with the license notices in each whole text: license, first word,
     word after the last, and coverage (at least `COVERAGE`).
 
-    ``notices`` maps names to template texts of two words or more.  Null and
+    ``notices`` maps names to template texts, one or several, of two words or more.  Null and
     empty texts have none; a notice that is repeated is reported each time.
     Rows, repeated ones too, and other columns stay; nothing is shuffled.
     """

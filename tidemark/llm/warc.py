@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import gzip
 import io
+import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +32,19 @@ _RECORD = "record_id string, record_type string, uri string, concurrent_to strin
           "refers_to string, payload_digest string, payload_bytes bigint, content binary"
 
 
-def _record(kind: str, record_id: Column, headers: list[tuple[str, Column]], block: Column) -> Column:
+# What the block of each record type holds.
+_CONTENT_TYPES = {
+    "request": "application/http; msgtype=request",
+    "response": "application/http; msgtype=response",
+    "revisit": "application/http; msgtype=response",
+    "metadata": "application/warc-fields",
+}
+
+
+def _record(kind: str, record_id: Column, date: str, headers: list[tuple[str, Column]], block: Column) -> Column:
     """One WARC record without its closing blank lines; null headers are left out."""
-    lines = [F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"),
+    lines = [F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"), F.lit(f"WARC-Date: {date}"),
+             F.lit(f"Content-Type: {_CONTENT_TYPES[kind]}"),
              F.concat(F.lit("WARC-Record-ID: <"), record_id, F.lit(">")),
              *(F.concat(F.lit(f"{name}: "), value) for name, value in headers),
              F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))]
@@ -45,7 +57,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of equal payloads of at least `LEAST_SHARED` bytes, the page with the
     smallest id is a response and the others revisit it.  Each row is a capture
-    with record ids of its own, also if its page id is repeated or null.  The
+    with record ids of its own, also if its page id is repeated or null; no other
+    run gives the same ids.  All records are dated with the time of writing.  The
     metadata record names the page and, for a revisit, the page revisited.  A
     null html is an empty payload, a null url an empty address.  An empty table
     gives an empty folder.
@@ -66,7 +79,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     total = rows.agg(F.sum("size")).first()[0] or 0
     rows = rows.repartition(max(1, -(-total // ARCHIVE_BYTES)), "row").join(revisits, "row", "left")
 
-    name = lambda kind, i: F.concat(F.lit(f"urn:capture:{kind}:"), i.cast("string"))
+    run, date = uuid.uuid4().hex, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    name = lambda kind, i: F.concat(F.lit(f"urn:capture:{run}:{kind}:"), i.cast("string"))
     field = lambda key, value: F.coalesce(F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit(_END)), F.lit(""))
     revisit = F.col("first").isNotNull()
     response = name("response", F.col("row"))
@@ -76,13 +90,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     target = ("WARC-Target-URI", F.col("url"))
     together = ("WARC-Concurrent-To", F.concat(F.lit("<"), response, F.lit(">")))
     records = F.array(
-        _record("request", name("request", F.col("row")), [target, together],
+        _record("request", name("request", F.col("row")), date, [target, together],
                 F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{_END * 2}"))),
-        F.when(revisit, _record("revisit", response, [
+        F.when(revisit, _record("revisit", response, date, [
             target, digest, ("WARC-Profile", F.lit(_REVISIT)),
             ("WARC-Refers-To", F.concat(F.lit("<"), name("response", F.col("first")), F.lit(">")))], head))
-        .otherwise(_record("response", response, [target, digest], F.concat(head, F.col("html")))),
-        _record("metadata", name("metadata", F.col("row")), [target, together],
+        .otherwise(_record("response", response, date, [target, digest], F.concat(head, F.col("html")))),
+        _record("metadata", name("metadata", F.col("row")), date, [target, together],
                 F.concat(field("page", F.col("id")), field("revisited-page", F.col("first_id")))))
     (rows.select(F.explode(records).alias("value"))
      .write.text(path, compression="gzip", lineSep=_END * 2))
@@ -138,7 +152,8 @@ def read_captures(spark: SparkSession, path: str, payloads: bool = True) -> Data
         yield from out.flush()
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    records = files.select("content").mapInArrow(parse, _RECORD)
+    # Written once, so that each archive is parsed once for all record types.
+    records = written(files.select("content").mapInArrow(parse, _RECORD), "archive-records", compression="zstd")
     whole = F.struct(*_FIELDS)
     responses = records.filter("record_type IN ('response', 'revisit')").select(
         F.col("record_id").alias("capture_id"), whole.alias("response"))
