@@ -202,6 +202,18 @@ def test_token_ids_equal_the_library(spark):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@needs_tokenizers
+def test_long_text_between_short_ones_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 60)
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    long = " ".join(f"w{k % 50}" for k in range(bpe.SHORT_TEXT // 2))
+    texts = [" ".join(f"s{k}" for k in range(20)), long, "s3 s4"]
+    library = Tokenizer.from_str(definition)
+    for text, ids in zip(texts, bpe.SpeculativeBpe(definition).encode_all([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_row():
     draw = random.Random(6)
     lengths = [draw.randint(1, 50) for _ in range(400)]

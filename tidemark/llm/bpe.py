@@ -82,7 +82,9 @@ class SpeculativeBpe:
         if new:
             self._learn(new)
         get = self.known.__getitem__
-        return [b"".join(map(get, t.split())) if len(t) < SHORT_TEXT else self.encode(t) for t in texts]
+        # Short texts first: a long one may make room for its words by forgetting theirs.
+        short = [b"".join(map(get, t.split())) if len(t) < SHORT_TEXT else None for t in texts]
+        return [self.encode(t) if ids is None else ids for t, ids in zip(texts, short, strict=True)]
 
     def decode(self, ids: bytes) -> str:
         """The text that the library gives for a definition without decoder:
