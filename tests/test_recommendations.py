@@ -17,6 +17,7 @@ from tidemark.operators.nearby import labels_nearby
 from tidemark.plans import checkout as c
 from tidemark.plans import recommendations as r
 from tidemark.plans.web_events import VALID_EVENTS_SQL
+from tidemark.sources.tables import schema_of
 
 CASES = [(r.product_also_viewed_job, r.PRODUCT_ALSO_VIEWED_SQL), (c.checkout_error_impact_job, c.CHECKOUT_ERROR_IMPACT_SQL)]
 
@@ -68,6 +69,20 @@ START = dt.datetime(2026, 3, 1)
 SCHEMA = "event_id BIGINT, event_time TIMESTAMP_NTZ, anon_id STRING, event_type STRING, page STRING, props STRING"
 
 
+def test_queries_with_many_matches_are_scored_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(r, "MATCHES_PER_TASK", 100, raising=False)
+    # Made-up searches for 30 colours of one thing, which all 40 titles name.
+    searches = [(k, START, START, "c", "search", f"/search?q=lamp+colour{k}") for k in range(30)]
+    raw = spark.createDataFrame(searches, "event_id BIGINT, event_time TIMESTAMP_NTZ, received_time TIMESTAMP_NTZ, "
+                                          "anon_id STRING, event_type STRING, page STRING")
+    raw = raw.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of("web_events") if f.name not in raw.columns))
+    products = spark.createDataFrame([(k, f"Lamp {k}") for k in range(40)], "product_id BIGINT, title STRING")
+    found = r.product_search_ranking(raw, products).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((x.query, x.rank, x.product_id) for x in found) == sorted(
+        (f"colour{k} lamp", rank, rank - 1) for k in range(30) for rank in range(1, 11))
+    assert len({x.task for x in found}) > 5
+
+
 def test_time_limits_are_inclusive(spark):
     # Made-up visits with an error 10 and a purchase 30 minutes away, exactly and just beyond.
     tick, rows = dt.timedelta(microseconds=1), []

@@ -16,6 +16,7 @@ from tidemark.session import shared_dir
 from tidemark.sources.tables import Tables
 
 SHOWN = 10
+MATCHES_PER_TASK = 200_000      # titles that hold a searched word; a task keeps its own in memory
 
 
 def product_also_viewed(raw: DataFrame, products: DataFrame, k: int = SHOWN) -> DataFrame:
@@ -84,15 +85,20 @@ def product_search_ranking(raw: DataFrame, products: DataFrame, k: int = SHOWN)
     """For each set of words searched on the site, the ``k`` products whose
     titles match it best.
 
-    Searches are counted per query first.  The title index is as large as the
-    catalogue and goes to the queries, which keep their partitioning from
-    counting through scoring to ranking: nothing moves twice.
+    Searches are counted per query first.  That leaves few rows, each of which
+    meets many titles, so queries are dealt out by the number of those matches.
+    The title index is as large as the catalogue and goes to the queries, which
+    keep their partitioning through scoring and ranking: no match moves.
     """
     asked = F.array_sort(F.array_distinct(words(form_decode(query_param(F.col("page"), "q")))))
+    shared_dir(raw.sparkSession)
     queries = (valid_events(raw).filter("event_type = 'search'").select(F.array_join(asked, " ").alias("query"))
-               .filter("query <> ''").groupBy("query").agg(F.count(F.lit(1)).alias("n_searches")))
-    scored = (queries.select("query", "n_searches", F.explode(F.split("query", " ")).alias("word"))
-              .join(F.broadcast(title_index(products)), "word")
+               .filter("query <> ''").groupBy("query").agg(F.count(F.lit(1)).alias("n_searches")).checkpoint())
+    index = F.broadcast(title_index(products))
+    word = F.explode(F.split("query", " ")).alias("word")
+    matches = queries.select(word).groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(index, "word").agg(F.sum("n")).first()[0]
+    scored = (queries.repartition((matches or 0) // MATCHES_PER_TASK + 1, "query").select("query", "n_searches", word)
+              .join(index, "word")
               .groupBy("query", "product_id").agg(F.sum("weight").alias("score"), F.first("n_searches").alias("n_searches")))
     ranked = top_k_per_group(scored, ["query"], [F.round("score", 6).desc(), F.col("product_id")], k)
     return ranked.select("query", "rank", "product_id", "score", "n_searches")
