@@ -76,7 +76,7 @@ def test_cart_after_its_purchase_and_time_limits(spark, tmp_path):
         assert (row.event_id, row.n_carts, row.cart_event_id, row.cart_time) == (1, 1, 2, START + dt.timedelta(minutes=week))
 
 
-@pytest.mark.parametrize("keeper", [v.SessionKeeper])
+@pytest.mark.parametrize("keeper", [v.SessionKeeper, v.CartKeeper])
 def test_visitors_share_state_and_finish_apart(spark, tmp_path, monkeypatch, keeper):
     monkeypatch.setattr(v, "GROUPS", 3, raising=False)
     src, day = tmp_path / "src", 24 * 60
