@@ -214,6 +214,18 @@ def test_long_text_between_short_ones_when_memory_is_full(monkeypatch):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizers
+def test_words_beside_other_white_space_keep_their_own_ids():
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    library, coder = Tokenizer.from_str(definition), bpe.SpeculativeBpe(definition)
+    for k in range(60):     # made-up texts: one wide space stands alone, another one splits a word
+        text = f"red{k} \u3000 green\u3000blue{k} white black{k}"
+        coder.known.clear()
+        ids, = coder.encode_all([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_row():
     draw = random.Random(6)
     lengths = [draw.randint(1, 50) for _ in range(400)]

@@ -109,7 +109,7 @@ class SpeculativeBpe:
         special token or other white space, halving finds it.
         """
         joined = " ".join(chunks)
-        plain = len(joined.split()) == len(chunks) and not any(s in joined for s in self.special)
+        plain = joined.split() == chunks and not any(s in joined for s in self.special)
         if plain and self.normalizer:
             joined = self.normalizer.normalize_str(joined)
         ends = np.cumsum([len(c) + 1 for c in joined.split(" ")])
